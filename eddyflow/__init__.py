@@ -20,3 +20,15 @@ plans      the ready-made jobs over the feed tables
 """
 
 __all__ = ["functions", "sources", "operators", "streaming", "plans"]
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Functions of this package that run inside Python workers (user-function
+    # operators, stateful processors) are shipped by value, so executors need
+    # no installed copy of the package.
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -166,20 +167,64 @@ def user_process_window(
     keys: list[str],
     time: str,
     size,
-    fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[tuple, pd.DataFrame], Iterable[tuple]],
     out_schema: str,
     slide=None,
 ) -> DataFrame:
     """Call ``fn(key, rows)`` once per key and time window with all its rows.
 
     ``key`` is ``(*keys, window_start, window_end)`` and ``rows`` a pandas
-    frame of the window's rows; ``fn`` returns any number of rows.  A group
-    holds one key's rows of one window, so its size is bounded by the window
-    length, not by the data size.
+    frame of the window's rows; ``fn`` yields any number of output tuples.
+
+    Rows are hash-partitioned by (key, window) and sorted within partitions;
+    each task then streams its Arrow batches, cutting them into whole groups
+    (a group that continues into the next batch is held back until it is
+    complete).  A group holds one key's rows of one window, so memory is
+    bounded by the window length, not by the data size, and there is no
+    per-group task overhead.
     """
     windowed = assign_windows(df, time, size, slide)
     end = F.col("window_end") if "window_end" in windowed.columns else F.col("window.end")
     flat = windowed.withColumn("window_start", F.col("window.start")).withColumn("window_end", end).drop("window")
-    return flat.groupBy(*keys, "window_start", "window_end").applyInPandas(
-        lambda key, pdf: fn(key, pdf), out_schema
-    )
+    group_cols = [*keys, "window_start", "window_end"]
+    schema = df.sparkSession.createDataFrame([], out_schema).schema
+    names = [f.name for f in schema.fields]
+
+    def groups_of(pdf: pd.DataFrame) -> list[tuple]:
+        # Rows arrive sorted by the group columns: cut at every change.
+        rows: list[tuple] = []
+        if pdf.empty:
+            return rows
+        pdf = pdf.reset_index(drop=True)
+        change = np.zeros(len(pdf), dtype=bool)
+        change[0] = True
+        for c in group_cols:
+            v = pdf[c].to_numpy()
+            change[1:] |= v[1:] != v[:-1]
+        starts = np.flatnonzero(change).tolist() + [len(pdf)]
+        key_values = pdf[group_cols].itertuples(index=False, name=None)
+        keys_at = list(key_values)
+        for a, b in zip(starts[:-1], starts[1:]):
+            rows.extend(tuple(r) for r in fn(keys_at[a], pdf.iloc[a:b]))
+        return rows
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: pd.DataFrame | None = None
+        for pdf in batches:
+            if held is not None and len(held):
+                pdf = pd.concat([held, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf[group_cols].iloc[-1]
+            in_last = (pdf[group_cols] == last).all(axis=1)
+            held = pdf[in_last]
+            rows = groups_of(pdf[~in_last])
+            if rows:
+                yield pd.DataFrame.from_records(rows, columns=names)
+        if held is not None and len(held):
+            rows = groups_of(held)
+            if rows:
+                yield pd.DataFrame.from_records(rows, columns=names)
+
+    ordered = flat.repartition(*group_cols).sortWithinPartitions(*group_cols)
+    return ordered.mapInPandas(run, schema)
