@@ -25,6 +25,68 @@ from pyspark.sql import types as T
 from eddyflow.operators.windows import assign_windows
 
 
+def _cut_groups(pdf: pd.DataFrame, group_cols: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """``(key, rows)`` for each run of equal group columns in a sorted frame."""
+    if pdf.empty:
+        return
+    pdf = pdf.reset_index(drop=True)
+    change = np.zeros(len(pdf), dtype=bool)
+    change[0] = True
+    for c in group_cols:
+        v = pdf[c].to_numpy()
+        change[1:] |= v[1:] != v[:-1]
+    starts = np.flatnonzero(change).tolist() + [len(pdf)]
+    keys_at = list(pdf[group_cols].itertuples(index=False, name=None))
+    for a, b in zip(starts[:-1], starts[1:]):
+        yield keys_at[a], pdf.iloc[a:b]
+
+
+def stream_groups(
+    df: DataFrame,
+    group_cols: list[str],
+    per_group: Callable[[tuple, pd.DataFrame], Iterable[tuple]],
+    schema: T.StructType,
+    order: list[str] | None = None,
+) -> DataFrame:
+    """Apply ``per_group(key, rows)`` to every group of ``group_cols``.
+
+    Rows are hash-partitioned by the group columns and sorted within
+    partitions (by ``order`` after the group columns, when given).  Each task
+    streams its Arrow batches and cuts them into whole groups; a group that
+    continues into the next batch is held back until it is complete.  Memory
+    is bounded by the largest group and there is no per-group task overhead,
+    unlike ``applyInPandas``, which pays a round trip per group.
+    """
+    names = [f.name for f in schema.fields]
+
+    def rows_of(pdf: pd.DataFrame) -> list[tuple]:
+        rows: list[tuple] = []
+        for key, g in _cut_groups(pdf, group_cols):
+            rows.extend(tuple(r) for r in per_group(key, g))
+        return rows
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: pd.DataFrame | None = None
+        for pdf in batches:
+            if held is not None and len(held):
+                pdf = pd.concat([held, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf[group_cols].iloc[-1]
+            in_last = (pdf[group_cols] == last).all(axis=1)
+            held = pdf[in_last]
+            rows = rows_of(pdf[~in_last])
+            if rows:
+                yield pd.DataFrame.from_records(rows, columns=names)
+        if held is not None and len(held):
+            rows = rows_of(held)
+            if rows:
+                yield pd.DataFrame.from_records(rows, columns=names)
+
+    ordered = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *(order or []))
+    return ordered.mapInPandas(run, schema)
+
+
 def user_flat_map(
     df: DataFrame,
     fn: Callable[[Any], Iterable[tuple]],
@@ -152,14 +214,14 @@ def user_aggregate(
         if open_groups:
             yield flush()
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+    def merge(key: tuple, pdf: pd.DataFrame) -> list[tuple]:
         total = acc.create()
-        for rec in pdf[state_names].itertuples(index=False):
-            total = acc.merge(total, tuple(rec))
-        key_values = tuple(pdf.iloc[0][k] for k in keys)
-        return pd.DataFrame.from_records([key_values + tuple(acc.result(total))], columns=[f.name for f in out_schema.fields])
+        for rec in pdf[state_names].itertuples(index=False, name=None):
+            total = acc.merge(total, rec)
+        return [tuple(key) + tuple(acc.result(total))]
 
-    return df.mapInPandas(partials, partial_schema).groupBy(*keys).applyInPandas(merge, out_schema)
+    partial = df.mapInPandas(partials, partial_schema)
+    return stream_groups(partial, keys, merge, out_schema)
 
 
 def user_process_window(
@@ -176,55 +238,13 @@ def user_process_window(
     ``key`` is ``(*keys, window_start, window_end)`` and ``rows`` a pandas
     frame of the window's rows; ``fn`` yields any number of output tuples.
 
-    Rows are hash-partitioned by (key, window) and sorted within partitions;
-    each task then streams its Arrow batches, cutting them into whole groups
-    (a group that continues into the next batch is held back until it is
-    complete).  A group holds one key's rows of one window, so memory is
-    bounded by the window length, not by the data size, and there is no
-    per-group task overhead.
+    Groups are cut from sorted partitions by ``stream_groups``.  A group
+    holds one key's rows of one window, so memory is bounded by the window
+    length, not by the data size.
     """
     windowed = assign_windows(df, time, size, slide)
     end = F.col("window_end") if "window_end" in windowed.columns else F.col("window.end")
     flat = windowed.withColumn("window_start", F.col("window.start")).withColumn("window_end", end).drop("window")
     group_cols = [*keys, "window_start", "window_end"]
     schema = df.sparkSession.createDataFrame([], out_schema).schema
-    names = [f.name for f in schema.fields]
-
-    def groups_of(pdf: pd.DataFrame) -> list[tuple]:
-        # Rows arrive sorted by the group columns: cut at every change.
-        rows: list[tuple] = []
-        if pdf.empty:
-            return rows
-        pdf = pdf.reset_index(drop=True)
-        change = np.zeros(len(pdf), dtype=bool)
-        change[0] = True
-        for c in group_cols:
-            v = pdf[c].to_numpy()
-            change[1:] |= v[1:] != v[:-1]
-        starts = np.flatnonzero(change).tolist() + [len(pdf)]
-        key_values = pdf[group_cols].itertuples(index=False, name=None)
-        keys_at = list(key_values)
-        for a, b in zip(starts[:-1], starts[1:]):
-            rows.extend(tuple(r) for r in fn(keys_at[a], pdf.iloc[a:b]))
-        return rows
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: pd.DataFrame | None = None
-        for pdf in batches:
-            if held is not None and len(held):
-                pdf = pd.concat([held, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            last = pdf[group_cols].iloc[-1]
-            in_last = (pdf[group_cols] == last).all(axis=1)
-            held = pdf[in_last]
-            rows = groups_of(pdf[~in_last])
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=names)
-        if held is not None and len(held):
-            rows = groups_of(held)
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=names)
-
-    ordered = flat.repartition(*group_cols).sortWithinPartitions(*group_cols)
-    return ordered.mapInPandas(run, schema)
+    return stream_groups(flat, group_cols, fn, schema)

@@ -52,4 +52,4 @@ def ts_from_us(expr: str) -> str:
 
 def tokens(expr: str) -> str:
     """Lower-case ASCII word tokens of a line, empty pieces dropped."""
-    return f"list_filter(regexp_split_to_array(lower({expr}), '[^A-Za-z0-9_]+'), x -> x <> '')"
+    return f"list_filter(regexp_split_to_array(lower({expr}), '[^A-Za-z0-9_]+'), lambda x: x <> '')"
