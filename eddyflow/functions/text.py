@@ -11,7 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that a JVM ``trim()`` strips: every code point at or below U+0020.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_JVM_WHITESPACE = "".join(chr(i) for i in range(0x21))
+
+# Regular-expression metacharacters: a delimiter outside this set is cut by
+# the JVM's single-character fast path of ``String.split``.
+_REGEX_META = set(".$|()[]{}^?*+\\")
 
 # Separators of the word tokenizer: anything but ASCII letters, digits and "_".
 _NON_WORD = "[^A-Za-z0-9_]+"
@@ -23,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def java_trim(c: Column | str) -> Column:
     """Strip leading and trailing characters at or below U+0020 (tabs too)."""
-    return F.regexp_replace(_col(c), _EDGE_CONTROL, "")
+    return F.btrim(_col(c), F.lit(_JVM_WHITESPACE))
 
 
 def java_split(c: Column | str, delimiter: str) -> Column:
@@ -35,11 +39,14 @@ def java_split(c: Column | str, delimiter: str) -> Column:
     ``";x"`` gives ``["", x]``.
     """
     c = _col(c)
-    quoted = r"\Q" + delimiter + r"\E"
-    stripped = F.regexp_replace(c, "(?:" + quoted + ")+$", "")
+    if len(delimiter) == 1:
+        stripped = F.rtrim(c, F.lit(delimiter))
+    else:
+        stripped = F.regexp_replace(c, "(?:" + r"\Q" + delimiter + r"\E" + ")+$", "")
+    pattern = delimiter if len(delimiter) == 1 and delimiter not in _REGEX_META else r"\Q" + delimiter + r"\E"
     return (
         F.when((c != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, quoted, -1))
+        .otherwise(F.split(stripped, pattern, -1))
     )
 
 

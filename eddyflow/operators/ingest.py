@@ -49,7 +49,14 @@ class Layout:
 
 
 def parse_lines(df: DataFrame, layout: Layout, line: str = "line") -> DataFrame:
-    """Add one typed column per field and a boolean ``_valid`` column."""
+    """Add one typed column per field and a boolean ``_valid`` column.
+
+    The fields are produced by a one-row ``inline`` generator over the cut
+    pieces.  A later filter on ``_valid`` then stays above the generator, so
+    each line is cut and parsed once; a plain projection would let the
+    optimizer push the filter below it and repeat the parse expressions in
+    the filter condition.
+    """
     pieces = java_split(F.col(line), layout.delimiter)
     typed: list[Column] = []
     checks: list[Column] = []
@@ -66,7 +73,8 @@ def parse_lines(df: DataFrame, layout: Layout, line: str = "line") -> DataFrame:
     valid = F.lit(True)
     for c in checks:
         valid = valid & c
-    return with_pieces.select(*df.columns, *typed, F.coalesce(valid, F.lit(False)).alias(VALID))
+    record = F.struct(*typed, F.coalesce(valid, F.lit(False)).alias(VALID))
+    return with_pieces.select(*df.columns, F.inline(F.array(record)))
 
 
 def split_valid(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

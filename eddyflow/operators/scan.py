@@ -18,8 +18,11 @@ unkeyed job) carries a third of the rows would run that third on one core.
    local value.
 
 Sum, count, min and max are associative, so the result equals the plain
-window.  Step 2's exchange is hash on ``(key, chunk)`` and the join in step 4
-is on the same columns, so the large side is shuffled once.
+window.  The rows are shuffled once, by ``(key, chunk)`` for the window; the
+join back uses the same columns, so only the small table of carried totals
+moves to meet them (or is broadcast when AQE measures it small).  The input
+is read twice (rows and totals); callers that parse text pass a ``plan``
+sized from raw columns so the statistics pass needs no parsing.
 """
 
 from __future__ import annotations
@@ -149,9 +152,13 @@ def running(
     local = base.select(
         "*", *[_LOCAL[a.kind](a.column).over(local_w).alias(f"_local_{a.name}") for a in aggs]
     )
+    # Totals are a partial/final aggregation: each map task combines its rows
+    # per (key, chunk) before the shuffle, so only one row per task and chunk
+    # moves.
     totals = base.groupBy(*part).agg(
         *[_LOCAL[a.kind](a.column).alias(f"_total_{a.name}") for a in aggs]
     )
+    # One row per (key, chunk): small, so ordering a key's chunks is cheap.
     carry_w = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
         *part, *[_MERGE[a.kind](f"_total_{a.name}").over(carry_w).alias(f"_carry_{a.name}") for a in aggs]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eddyflow.functions.format import tuple_line
 from eddyflow.operators.lists import explode_members, list_line_rejects, region_lists
 from eddyflow.operators.running import final_count, running_count
+from eddyflow.operators.scan import plan_chunks
 from eddyflow.plans import sql as q
 from eddyflow.sources.tables import read_table
 from eddyflow.sources.text import text_scan
@@ -57,7 +58,8 @@ def member_running_count(lines: DataFrame, **kw) -> DataFrame:
 
 
 def member_running_count_query(spark: SparkSession, folder: str) -> DataFrame:
-    return member_running_count(_lines(spark, folder))
+    lines = _lines(spark, folder)
+    return member_running_count(lines, plan=plan_chunks(lines, "line_id"))
 
 
 def run_member_running_count(spark: SparkSession, input_path: str, output_path: str) -> None:

@@ -16,6 +16,7 @@ from eddyflow.functions.format import java_string, tuple_line
 from eddyflow.functions.parse import to_double, to_int32
 from eddyflow.functions.text import java_split, java_trim, piece
 from eddyflow.operators.running import final_avg, final_min, running_avg, running_min
+from eddyflow.operators.scan import plan_chunks
 from eddyflow.plans import sql as q
 from eddyflow.sources.tables import read_table
 from eddyflow.sources.text import text_scan
@@ -69,7 +70,8 @@ def region_running_min(lines: DataFrame, **kw) -> DataFrame:
 
 def region_running_min_population_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's rolling minimum integer population after every report."""
-    return region_running_min(_lines(spark, folder))
+    lines = _lines(spark, folder)
+    return region_running_min(lines, plan=plan_chunks(lines, "line_id"))
 
 
 def run_region_running_min_population(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -94,7 +96,8 @@ def region_running_avg(lines: DataFrame, name: str = "avg_population", **kw) ->
 
 def region_running_avg_population_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's rolling average population (as doubles) after every report."""
-    return region_running_avg(_lines(spark, folder))
+    lines = _lines(spark, folder)
+    return region_running_avg(lines, plan=plan_chunks(lines, "line_id"))
 
 
 def run_region_running_avg_population(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -110,7 +113,8 @@ def labelled_averages(lines: DataFrame, **kw) -> DataFrame:
 
 
 def region_avg_population_labelled_query(spark: SparkSession, folder: str) -> DataFrame:
-    return labelled_averages(_lines(spark, folder))
+    lines = _lines(spark, folder)
+    return labelled_averages(lines, plan=plan_chunks(lines, "line_id"))
 
 
 def run_region_avg_population_labelled(spark: SparkSession, input_path: str, output_path: str) -> None:

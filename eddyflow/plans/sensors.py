@@ -28,6 +28,7 @@ from eddyflow.operators.ingest import (
     rejected,
 )
 from eddyflow.operators.running import running_avg, running_min
+from eddyflow.operators.scan import ChunkPlan, plan_chunks
 from eddyflow.operators.windows import first_by, last_by, session_aggregate, window_aggregate
 from eddyflow.plans import sql as q
 from eddyflow.sources.tables import read_table
@@ -40,6 +41,12 @@ def feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TABLE).select("seq", "arrival_ts", "line")
 
 
+def arrival_chunks(lines: DataFrame) -> ChunkPlan:
+    """Chunks of the ordered scans, sized from the raw feed's arrival column
+    (no line parsing needed for the statistics pass)."""
+    return plan_chunks(lines, "arrival_ts")
+
+
 def readings(lines: DataFrame, layout: Layout = SENSOR_TEMPERATURE) -> DataFrame:
     """Parsed readings ``(seq, arrival_ts, <layout fields>)``; bad lines skipped."""
     return accepted(lines, layout).drop("line")
@@ -170,7 +177,8 @@ def session_sum(r: DataFrame, **kw) -> DataFrame:
 
 def session_sum_query(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions over all sensors, closed by two seconds without readings."""
-    return session_sum(readings(feed(spark, folder)))
+    lines = feed(spark, folder)
+    return session_sum(readings(lines), plan=arrival_chunks(lines))
 
 
 def sensor_session_sum(r: DataFrame, **kw) -> DataFrame:
@@ -188,7 +196,8 @@ def sensor_session_sum(r: DataFrame, **kw) -> DataFrame:
 
 def sensor_session_sum_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor sessions closed by two seconds without that sensor's readings."""
-    return sensor_session_sum(readings(feed(spark, folder)))
+    lines = feed(spark, folder)
+    return sensor_session_sum(readings(lines), plan=arrival_chunks(lines))
 
 
 # Count windows ----------------------------------------------------------------------
@@ -200,7 +209,8 @@ def count_trigger_sum(r: DataFrame, **kw) -> DataFrame:
 
 def count_trigger_sum_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every fifth reading of the feed: its id and the cumulative sum so far."""
-    return count_trigger_sum(readings(feed(spark, folder)))
+    lines = feed(spark, folder)
+    return count_trigger_sum(readings(lines), plan=arrival_chunks(lines))
 
 
 def keyed_count_trigger_sum(r: DataFrame, **kw) -> DataFrame:
@@ -210,7 +220,8 @@ def keyed_count_trigger_sum(r: DataFrame, **kw) -> DataFrame:
 
 def keyed_count_trigger_sum_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every fifth reading of each sensor: the sensor's cumulative sum."""
-    return keyed_count_trigger_sum(readings(feed(spark, folder)))
+    lines = feed(spark, folder)
+    return keyed_count_trigger_sum(readings(lines), plan=arrival_chunks(lines))
 
 
 def sensor_count_batches(r: DataFrame, **kw) -> DataFrame:
@@ -220,7 +231,8 @@ def sensor_count_batches(r: DataFrame, **kw) -> DataFrame:
 
 def sensor_count_batches_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, groups of ten consecutive readings: count, sum, average."""
-    return sensor_count_batches(readings(feed(spark, folder)))
+    lines = feed(spark, folder)
+    return sensor_count_batches(readings(lines), plan=arrival_chunks(lines))
 
 
 def batch_stats(r: DataFrame, **kw) -> DataFrame:
@@ -239,7 +251,8 @@ def sensor_running_avg(r: DataFrame, **kw) -> DataFrame:
 
 def sensor_running_avg_query(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling average temperature per sensor, one row per reading."""
-    return sensor_running_avg(readings(feed(spark, folder)))
+    lines = feed(spark, folder)
+    return sensor_running_avg(readings(lines), plan=arrival_chunks(lines))
 
 
 def sensor_running_min(r: DataFrame, **kw) -> DataFrame:
@@ -250,7 +263,8 @@ def sensor_running_min(r: DataFrame, **kw) -> DataFrame:
 
 def sensor_running_min_query(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling minimum temperature per sensor, one row per reading."""
-    return sensor_running_min(readings(feed(spark, folder)))
+    lines = feed(spark, folder)
+    return sensor_running_min(readings(lines), plan=arrival_chunks(lines))
 
 
 def carry_last_and_add(acc: tuple, row: dict) -> tuple:
@@ -301,7 +315,8 @@ def tumbling_event_sum(lines: DataFrame, **kw) -> DataFrame:
 
 def tumbling_event_sum_query(spark: SparkSession, folder: str) -> DataFrame:
     """3-second event-time windows; late readings dropped; first reading kept."""
-    return tumbling_event_sum(feed(spark, folder))
+    lines = feed(spark, folder)
+    return tumbling_event_sum(lines, plan=arrival_chunks(lines))
 
 
 def sliding_event_sum(lines: DataFrame, **kw) -> DataFrame:
@@ -316,7 +331,8 @@ def sliding_event_sum(lines: DataFrame, **kw) -> DataFrame:
 
 def sliding_event_sum_query(spark: SparkSession, folder: str) -> DataFrame:
     """5-second event-time windows every 3 seconds; late readings dropped."""
-    return sliding_event_sum(feed(spark, folder))
+    lines = feed(spark, folder)
+    return sliding_event_sum(lines, plan=arrival_chunks(lines))
 
 
 def late_readings(lines: DataFrame, **kw) -> DataFrame:
@@ -326,7 +342,8 @@ def late_readings(lines: DataFrame, **kw) -> DataFrame:
 
 def late_readings_query(spark: SparkSession, folder: str) -> DataFrame:
     """Side output: readings the 3-second event-time windows drop as late."""
-    return late_readings(feed(spark, folder))
+    lines = feed(spark, folder)
+    return late_readings(lines, plan=arrival_chunks(lines))
 
 
 def sensor_tumbling_event_sum(lines: DataFrame, **kw) -> DataFrame:
@@ -339,7 +356,8 @@ def sensor_tumbling_event_sum(lines: DataFrame, **kw) -> DataFrame:
 
 def sensor_tumbling_event_sum_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, 3-second event-time windows under the feed-wide watermark."""
-    return sensor_tumbling_event_sum(feed(spark, folder))
+    lines = feed(spark, folder)
+    return sensor_tumbling_event_sum(lines, plan=arrival_chunks(lines))
 
 
 # Reference SQL ------------------------------------------------------------------------------

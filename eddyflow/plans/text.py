@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eddyflow.functions.format import tuple_line
 from eddyflow.operators.custom import user_flat_map
 from eddyflow.operators.running import final_count, running_count
+from eddyflow.operators.scan import plan_chunks
 from eddyflow.operators.words import long_records, tokenize, upper_long
 from eddyflow.plans import sql as q
 from eddyflow.sources.tables import read_table
@@ -81,7 +82,8 @@ def word_count(lines: DataFrame, **kw) -> DataFrame:
 
 
 def word_count_query(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count(_lines(spark, folder))
+    lines = _lines(spark, folder)
+    return word_count(lines, plan=plan_chunks(lines, "line_id"))
 
 
 def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> None:
