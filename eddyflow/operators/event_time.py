@@ -33,11 +33,12 @@ def feed_watermark(
     keys: list[str] | None = None,
     out: str = "watermark_ms",
     plan: ChunkPlan | None = None,
+    rows_per_chunk: int | None = None,
 ) -> DataFrame:
     """Add the watermark each reading meets: the largest ``ms`` among all
     earlier readings (null for the first).  ``keys`` empty means one
     watermark for the whole feed."""
-    return running(df, list(keys or []), order, [Agg(out, "max", F.col(ms))], exclusive=True, plan=plan)
+    return running(df, list(keys or []), order, [Agg(out, "max", F.col(ms))], exclusive=True, plan=plan, rows_per_chunk=rows_per_chunk)
 
 
 def event_windows(df: DataFrame, ms: str, size, slide=None) -> DataFrame:

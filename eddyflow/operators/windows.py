@@ -96,6 +96,7 @@ def session_ids(
     order: list[str],
     gap,
     plan: ChunkPlan | None = None,
+    rows_per_chunk: int | None = None,
 ) -> DataFrame:
     """Add ``session_start``: the first arrival of the row's session.
 
@@ -106,7 +107,7 @@ def session_ids(
     """
     gap_us = micros(gap)
     if plan is None:
-        plan = plan_chunks(df, order[0])
+        plan = plan_chunks(df, order[0], rows_per_chunk)
     t_us = F.unix_micros(F.col(time))
     prev = running(df, keys, order, [Agg("_prev_us", "max", t_us)], exclusive=True, plan=plan)
     opens = prev.withColumn(
@@ -127,6 +128,7 @@ def session_aggregate(
     gap,
     aggs: list[Column],
     plan: ChunkPlan | None = None,
+    rows_per_chunk: int | None = None,
 ) -> DataFrame:
     """``(*keys, session_start, session_end, *aggs)`` per session.
 
@@ -134,6 +136,6 @@ def session_aggregate(
     ordinary partial/final one, so a long session of a hot key is combined
     on the map side before its shuffle.
     """
-    tagged = session_ids(df, keys, time, order, gap, plan)
+    tagged = session_ids(df, keys, time, order, gap, plan, rows_per_chunk)
     end = F.max(time) + F.expr(f"INTERVAL {micros(gap)} MICROSECONDS")
     return tagged.groupBy(*keys, "session_start").agg(end.alias("session_end"), *aggs)

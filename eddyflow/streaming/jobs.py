@@ -40,7 +40,6 @@ def run(
     fmt: str = "parquet",
     foreach_batch: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = False,
-    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start a streaming query writing to ``output`` (or ``foreach_batch``)."""
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
