@@ -94,6 +94,38 @@ def word_count_stream_restart_query(spark: SparkSession, folder: str) -> DataFra
     return jobs.latest_per_key(updates, ["token"]).select("token", "count")
 
 
+def tumbling_arrival_stream_query(spark: SparkSession, folder: str) -> DataFrame:
+    """3-second arrival-window sums as a stream; a window is emitted when a
+    later arrival passes its end, so the newest window is still open."""
+    lines = stream_table(spark, folder, "sensor_feed")
+    return _drain_to_table(jobs.arrival_window_stream(lines, "3 seconds"), spark, "tumbling_arrival_stream")
+
+
+def sensor_session_stream_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-sensor arrival sessions as a stream (Spark's session windows)."""
+    lines = stream_table(spark, folder, "sensor_feed")
+    return _drain_to_table(jobs.session_stream(lines, keyed=True), spark, "sensor_session_stream")
+
+
+def people_country_join_stream_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The people/country join in 1-second windows every 2 seconds, run as a
+    stream-stream join; pairs are emitted once both feeds' watermarks pass
+    the window."""
+    people_lines = stream_table(spark, folder, "people_feed")
+    country_lines = stream_table(spark, folder, "country_feed")
+    joined = jobs.people_country_join_stream(people_lines, country_lines, "1 second", "2 seconds")
+    return _drain_to_table(joined, spark, "people_country_join_stream")
+
+
+def topic_window_count_stream_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device id and 10-second window counts of the topic replayed as a
+    stream in Kafka's row shape, with the publishable payload."""
+    from eddyflow.sources.kafka import topic_frame
+
+    records = topic_frame(stream_table(spark, folder, "topic_records"))
+    return _drain_to_table(jobs.topic_window_count_stream(records), spark, "topic_window_count_stream")
+
+
 # Reference SQL: each stream job's final output equals a batch rule. ------------
 
 SENSOR_RUNNING_AVG_STREAM_SQL = sensor_plans.SENSOR_RUNNING_AVG_SQL

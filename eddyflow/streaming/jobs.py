@@ -119,6 +119,20 @@ def event_window_stream(lines: DataFrame, size="3 seconds") -> DataFrame:
     )
 
 
+# Windowed join of two streams ------------------------------------------------------
+
+def people_country_join_stream(people_lines: DataFrame, country_lines: DataFrame, size, slide=None) -> DataFrame:
+    """Stream-stream inner join of the people and country feeds on country id
+    inside shared arrival-time windows.  Both sides carry a no-slack
+    watermark on ``arrival_ts``, so Spark keeps each window's rows only until
+    both watermarks pass it and emits every pair once (append mode)."""
+    from eddyflow.plans.people import countries, people, people_country_join
+
+    p = people(people_lines).withWatermark("arrival_ts", "0 seconds")
+    c = countries(country_lines).withWatermark("arrival_ts", "0 seconds")
+    return people_country_join(p, c, size, slide)
+
+
 # Keyed state --------------------------------------------------------------------
 
 def running_avg_stream(lines: DataFrame) -> DataFrame:
