@@ -25,26 +25,54 @@ from pyspark.sql import types as T
 from eddyflow.operators.windows import assign_windows
 
 
-def _cut_groups(pdf: pd.DataFrame, group_cols: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+class GroupRows:
+    """The rows of one group, as column slices of a sorted Arrow batch.
+
+    ``len(rows)`` is the number of rows, ``rows[column]`` a numpy array (a
+    view, no copy) and ``rows.to_pandas()`` a pandas frame when one is needed.
+    Slicing views instead of building a frame per group keeps the per-group
+    cost low when groups are small.
+    """
+
+    __slots__ = ("_columns", "_start", "_stop")
+
+    def __init__(self, columns: dict[str, np.ndarray], start: int, stop: int):
+        self._columns, self._start, self._stop = columns, start, stop
+
+    def __len__(self) -> int:
+        return self._stop - self._start
+
+    def __getitem__(self, column: str) -> np.ndarray:
+        return self._columns[column][self._start:self._stop]
+
+    @property
+    def columns(self) -> list[str]:
+        return list(self._columns)
+
+    def to_pandas(self) -> pd.DataFrame:
+        return pd.DataFrame({c: self[c] for c in self._columns})
+
+
+def _cut_groups(pdf: pd.DataFrame, group_cols: list[str]) -> Iterator[tuple[tuple, GroupRows]]:
     """``(key, rows)`` for each run of equal group columns in a sorted frame."""
     if pdf.empty:
         return
-    pdf = pdf.reset_index(drop=True)
+    columns = {c: pdf[c].to_numpy() for c in pdf.columns}
     change = np.zeros(len(pdf), dtype=bool)
     change[0] = True
     for c in group_cols:
-        v = pdf[c].to_numpy()
+        v = columns[c]
         change[1:] |= v[1:] != v[:-1]
     starts = np.flatnonzero(change).tolist() + [len(pdf)]
-    keys_at = list(pdf[group_cols].itertuples(index=False, name=None))
+    key_arrays = [pdf[c].tolist() for c in group_cols]
     for a, b in zip(starts[:-1], starts[1:]):
-        yield keys_at[a], pdf.iloc[a:b]
+        yield tuple(k[a] for k in key_arrays), GroupRows(columns, a, b)
 
 
 def stream_groups(
     df: DataFrame,
     group_cols: list[str],
-    per_group: Callable[[tuple, pd.DataFrame], Iterable[tuple]],
+    per_group: Callable[[tuple, GroupRows], Iterable[tuple]],
     schema: T.StructType,
     order: list[str] | None = None,
 ) -> DataFrame:
@@ -163,15 +191,15 @@ class Accumulator:
     """A mergeable accumulator, applied to pandas batches of one group.
 
     ``state_schema`` names the accumulator's columns, ``create()`` makes an
-    empty one, ``add(acc, rows)`` folds a pandas frame of the group's rows
-    in, ``merge(a, b)`` combines two partial accumulators and ``result(acc)``
+    empty one, ``add(acc, rows)`` folds a batch of the group's rows in
+    (a ``GroupRows``: ``len(rows)``, ``rows[column]``), ``merge(a, b)`` combines two partial accumulators and ``result(acc)``
     gives the output tuple (described by ``result_schema``).
     """
 
     state_schema: str
     result_schema: str
     create: Callable[[], tuple]
-    add: Callable[[tuple, pd.DataFrame], tuple]
+    add: Callable[[tuple, "GroupRows"], tuple]
     merge: Callable[[tuple, tuple], tuple]
     result: Callable[[tuple], tuple]
 
@@ -206,17 +234,19 @@ def user_aggregate(
             return pd.DataFrame.from_records(rows, columns=[f.name for f in partial_schema.fields])
 
         for pdf in batches:
-            for k, rows in pdf.groupby(keys, sort=False, dropna=False):
-                k = k if isinstance(k, tuple) else (k,)
-                open_groups[k] = acc.add(open_groups.get(k, acc.create()), rows)
+            if pdf.empty:
+                continue
+            ordered = pdf.sort_values(keys, kind="stable")
+            for k, rows in _cut_groups(ordered, keys):
+                open_groups[k] = acc.add(open_groups[k] if k in open_groups else acc.create(), rows)
             if len(open_groups) >= max_groups_in_memory:
                 yield flush()
         if open_groups:
             yield flush()
 
-    def merge(key: tuple, pdf: pd.DataFrame) -> list[tuple]:
+    def merge(key: tuple, rows: GroupRows) -> list[tuple]:
         total = acc.create()
-        for rec in pdf[state_names].itertuples(index=False, name=None):
+        for rec in zip(*(rows[c].tolist() for c in state_names)):
             total = acc.merge(total, rec)
         return [tuple(key) + tuple(acc.result(total))]
 
@@ -229,14 +259,15 @@ def user_process_window(
     keys: list[str],
     time: str,
     size,
-    fn: Callable[[tuple, pd.DataFrame], Iterable[tuple]],
+    fn: Callable[[tuple, GroupRows], Iterable[tuple]],
     out_schema: str,
     slide=None,
 ) -> DataFrame:
     """Call ``fn(key, rows)`` once per key and time window with all its rows.
 
-    ``key`` is ``(*keys, window_start, window_end)`` and ``rows`` a pandas
-    frame of the window's rows; ``fn`` yields any number of output tuples.
+    ``key`` is ``(*keys, window_start, window_end)`` and ``rows`` the
+    window's rows (``GroupRows``; ``rows.to_pandas()`` gives a frame);
+    ``fn`` yields any number of output tuples.
 
     Groups are cut from sorted partitions by ``stream_groups``.  A group
     holds one key's rows of one window, so memory is bounded by the window

@@ -11,7 +11,6 @@ Every function here works on a batch DataFrame; the stream forms are in
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,7 +144,7 @@ WINDOW_STATS_SCHEMA = (
 )
 
 
-def window_stats_function(key: tuple, rows: pd.DataFrame) -> list[tuple]:
+def window_stats_function(key: tuple, rows) -> list[tuple]:
     """A user window function: all readings of one sensor and window in,
     one row of count, sum and average out."""
     sensor_id, start, end = key
