@@ -64,18 +64,27 @@ def count_batch_processor(key_col: str, value: str, order: list[str], size: int,
         if rows.empty:
             return
         count, total, emitted = state.get if state.exists else (0, 0.0, 0)
-        out = []
-        for v in rows[value].astype("float64").tolist():
-            count += 1
-            total += v
-            if count == size:
-                emitted += 1
-                out.append((key[0], emitted, count, total, total / count))
-                count, total = 0, 0.0
-        state.update((count, total, emitted))
-        if out:
-            frame = pd.DataFrame.from_records(out, columns=[key_col, "batch_no", "count", "sum", "avg"])
-            yield frame
+        values = rows[value].astype("float64").to_numpy()
+        # Exclusive ends of the groups completed in this batch: the open group
+        # needs ``size - count`` more values, later groups ``size`` each.
+        ends = np.arange(size - count, len(values) + 1, size)
+        if len(ends) == 0:
+            state.update((count + len(values), total + float(values.sum()), emitted))
+            return
+        starts = np.concatenate([[0], ends[:-1]])
+        sums = np.add.reduceat(values[: ends[-1]], starts)
+        sums[0] += total
+        tail = values[ends[-1]:]
+        state.update((len(tail), float(tail.sum()), emitted + len(ends)))
+        yield pd.DataFrame(
+            {
+                key_col: np.full(len(ends), key[0]),
+                "batch_no": np.arange(emitted + 1, emitted + len(ends) + 1, dtype="int64"),
+                "count": np.full(len(ends), size, dtype="int64"),
+                "sum": sums,
+                "avg": sums / size,
+            }
+        )
 
     return fn
 
