@@ -5,39 +5,48 @@ window ``partitionBy(key).orderBy(order)``.  That puts every row of a key in
 one task, and a feed where one sensor (or one word, or the single key of an
 unkeyed job) carries a third of the rows would run that third on one core.
 
-``running`` computes the same values as a two-level parallel prefix scan:
-
-1. The first order column is cut into *chunks*: equal ranges of its value,
-   sized from a one-row statistics pass so that a chunk holds a bounded number
-   of rows whatever the data size.
-2. Inside each ``(key, chunk)`` a window gives the chunk-local running value.
-3. A partial aggregate gives one total per ``(key, chunk)`` (combined on the
-   map side before its shuffle); a window over that small table gives each
-   chunk the total of all earlier chunks of its key.
-4. The carried total is joined back on ``(key, chunk)`` and combined with the
-   local value.
+``running`` computes the same values as a two-level parallel prefix scan,
+applied only where it is needed:
+
+1. A statistics pass (a partial/final aggregate, one row per key) counts
+   each key's rows and finds the range of its first order column.  Keys with
+   more than ``rows_per_chunk`` rows are *hot*; there are at most
+   ``total_rows / rows_per_chunk`` of them, so their table is small by
+   construction.  When no key is hot the result is one plain window.
+2. A hot key's rows are cut into chunks: equal ranges of the first order
+   column, as many as its row count needs.  Other keys form one chunk.
+3. Inside each ``(key, chunk)`` a window gives the chunk-local running value.
+4. A partial aggregate over the hot keys' rows gives one total per
+   ``(key, chunk)``; a window over that table (about
+   ``total_rows / rows_per_chunk`` rows) gives each chunk the total of all
+   earlier chunks of its key.
+5. The carried totals are joined back on ``(key, chunk)`` and combined with
+   the local values.
 
 Sum, count, min and max are associative, so the result equals the plain
-window.  The rows are shuffled once, by ``(key, chunk)`` for the window; the
-join back uses the same columns, so only the small table of carried totals
-moves to meet them (or is broadcast when AQE measures it small).  The input
-is read twice (rows and totals); callers that parse text pass a ``plan``
-sized from raw columns so the statistics pass needs no parsing.
+window.  The rows are shuffled once, by ``(key, chunk)``, for the window;
+only the small tables of statistics and carried totals move otherwise.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows per chunk.  A (key, chunk) window holds at most this many rows (for
-# evenly spread arrivals), which keeps every window task small at any scale.
+# Rows per chunk: a (key, chunk) window holds about this many rows (for
+# evenly spread order values), which keeps every window task small.
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
 
+# Up to this many hot keys their chunking is a CASE expression in the plan;
+# up to MAX_BROADCAST_HOT_KEYS a broadcast table; beyond, a shuffle join.
+MAX_INLINE_HOT_KEYS = 32
+MAX_BROADCAST_HOT_KEYS = 50_000
+
 CHUNK = "_chunk"
 
 _LOCAL = {
@@ -70,13 +79,21 @@ class Agg:
 
 @dataclass(frozen=True)
 class ChunkPlan:
-    """Equal-width ranges over an ordinal: chunk = floor((x - low) / width)."""
+    """How the rows of hot keys are cut into chunks.
+
+    ``inline`` lists ``(key values, low, width)`` of a few hot keys; ``table``
+    holds them as a DataFrame when there are many.  No hot key at all means a
+    plain window is enough.
+    """
 
-    low: int
-    width: int
+    keys: tuple[str, ...]
+    order_column: str
+    inline: tuple[tuple[tuple, int, int], ...] = ()
+    table: DataFrame | None = None
 
-    def chunk_of(self, ordinal: Column) -> Column:
-        return F.floor((ordinal - F.lit(self.low)) / F.lit(self.width)).cast("long")
+    @property
+    def has_hot_keys(self) -> bool:
+        return bool(self.inline) or self.table is not None
 
 
 def ordinal(df: DataFrame, column: str) -> Column:
@@ -91,26 +108,58 @@ def ordinal(df: DataFrame, column: str) -> Column:
 
 def plan_chunks(
     df: DataFrame,
-    column: str,
+    keys: list[str],
+    order_column: str,
     rows_per_chunk: int | None = None,
-    min_chunks: int | None = None,
 ) -> ChunkPlan:
-    """Size chunks from one aggregate pass (min, max, count of ``column``).
+    """Find the hot keys and size their chunks (one aggregate pass).
 
-    The pass reads one column and returns one row.  At least ``min_chunks``
-    chunks are made (default: the session's shuffle partitions) so that even
-    an unkeyed scan of a small input uses every core.
+    Only hot keys reach the driver, and there are at most
+    ``rows / rows_per_chunk`` of them; beyond ``MAX_BROADCAST_HOT_KEYS`` they
+    stay a DataFrame.
     """
     rows_per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
-    if min_chunks is None:
-        min_chunks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    x = ordinal(df, column)
-    low, high, n = df.agg(F.min(x), F.max(x), F.count(x)).first()
-    if not n:
-        return ChunkPlan(0, 1)
-    n_chunks = max(math.ceil(n / rows_per_chunk), min_chunks, 1)
-    width = max(1, math.ceil((high - low + 1) / n_chunks))
-    return ChunkPlan(int(low), int(width))
+    x = ordinal(df, order_column)
+    n = F.count(F.lit(1))
+    stats = df.groupBy(*keys).agg(n.alias("_n"), F.min(x).alias("_low"), F.max(x).alias("_high"))
+    chunks = F.ceil(F.col("_n") / F.lit(rows_per_chunk))
+    hot = stats.where(F.col("_n") > F.lit(rows_per_chunk)).select(
+        *keys,
+        F.col("_low"),
+        F.greatest(F.ceil((F.col("_high") - F.col("_low") + 1) / chunks), F.lit(1)).cast("long").alias("_width"),
+    )
+    found = hot.limit(MAX_BROADCAST_HOT_KEYS + 1).collect()
+    if not found:
+        return ChunkPlan(tuple(keys), order_column)
+    if len(found) > MAX_BROADCAST_HOT_KEYS:
+        # Too many to ship: keep them a DataFrame (recomputed, shuffle-joined).
+        return ChunkPlan(tuple(keys), order_column, table=hot)
+    if len(found) <= MAX_INLINE_HOT_KEYS:
+        inline = tuple((tuple(r[k] for k in keys), int(r["_low"]), int(r["_width"])) for r in found)
+        return ChunkPlan(tuple(keys), order_column, inline=inline)
+    table = df.sparkSession.createDataFrame(found, hot.schema)
+    return ChunkPlan(tuple(keys), order_column, table=F.broadcast(table))
+
+
+def _with_chunks(df: DataFrame, plan: ChunkPlan) -> DataFrame:
+    """Add ``_chunk`` (0 for keys that are not hot) and ``_hot``."""
+    x = ordinal(df, plan.order_column)
+    if plan.inline:
+        chunk = None
+        hot = F.lit(False)
+        for values, low, width in plan.inline:
+            match = reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in zip(plan.keys, values)], F.lit(True))
+            idx = F.floor((x - F.lit(low)) / F.lit(width)).cast("long")
+            chunk = F.when(match, idx) if chunk is None else chunk.when(match, idx)
+            hot = hot | match
+        return df.withColumn(CHUNK, chunk.otherwise(F.lit(0).cast("long"))).withColumn("_hot", hot)
+    joined = df.join(plan.table, list(plan.keys), "left")
+    idx = F.floor((x - F.col("_low")) / F.col("_width")).cast("long")
+    return (
+        joined.withColumn(CHUNK, F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(idx))
+        .withColumn("_hot", F.col("_width").isNotNull())
+        .drop("_low", "_width")
+    )
 
 
 def _combine(kind: str, carried: Column, local: Column) -> Column:
@@ -141,24 +190,27 @@ def running(
     timestamp) drives the chunks.  With ``exclusive`` the current row is left
     out ("everything strictly before"), which gives watermarks and previous
     values.  Key columns must not be null.  An empty ``keys`` list runs one
-    scan over the whole input, still in parallel across chunks.
+    scan over the whole input, in parallel across chunks when it is large.
+    ``plan`` reuses a ``plan_chunks`` result for the same keys and order.
     """
     if plan is None:
-        plan = plan_chunks(df, order[0], rows_per_chunk)
-    base = df.withColumn(CHUNK, plan.chunk_of(ordinal(df, order[0])))
-    part = [*keys, CHUNK]
+        plan = plan_chunks(df, keys, order[0], rows_per_chunk)
     frame_end = -1 if exclusive else Window.currentRow
+    if not plan.has_hot_keys:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+        return df.select("*", *[_LOCAL[a.kind](a.column).over(w).alias(a.name) for a in aggs])
+
+    base = _with_chunks(df, plan)
+    part = [*keys, CHUNK]
     local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     local = base.select(
         "*", *[_LOCAL[a.kind](a.column).over(local_w).alias(f"_local_{a.name}") for a in aggs]
     )
-    # Totals are a partial/final aggregation: each map task combines its rows
-    # per (key, chunk) before the shuffle, so only one row per task and chunk
-    # moves.
-    totals = base.groupBy(*part).agg(
+    # Totals of the hot keys' chunks: a partial/final aggregation, so each map
+    # task sends one row per (key, chunk) it saw.
+    totals = base.where(F.col("_hot")).groupBy(*part).agg(
         *[_LOCAL[a.kind](a.column).alias(f"_total_{a.name}") for a in aggs]
     )
-    # One row per (key, chunk): small, so ordering a key's chunks is cheap.
     carry_w = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
         *part, *[_MERGE[a.kind](f"_total_{a.name}").over(carry_w).alias(f"_carry_{a.name}") for a in aggs]

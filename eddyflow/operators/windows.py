@@ -107,7 +107,7 @@ def session_ids(
     """
     gap_us = micros(gap)
     if plan is None:
-        plan = plan_chunks(df, order[0], rows_per_chunk)
+        plan = plan_chunks(df, keys, order[0], rows_per_chunk)
     t_us = F.unix_micros(F.col(time))
     prev = running(df, keys, order, [Agg("_prev_us", "max", t_us)], exclusive=True, plan=plan)
     opens = prev.withColumn(

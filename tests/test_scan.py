@@ -55,7 +55,7 @@ def test_timestamp_order_and_empty_input(spark):
     assert sorted(r["out"] for r in got.collect()) == [1.0, 3.0, 7.0]
     empty = df.where(F.lit(False))
     assert running(empty, ["k"], ["ts", "seq"], [Agg("out", "sum", F.col("v"))]).count() == 0
-    assert plan_chunks(empty, "ts").width == 1
+    assert not plan_chunks(empty, ["k"], "ts").has_hot_keys
 
 
 @settings(max_examples=8, deadline=None)
@@ -70,3 +70,28 @@ def test_running_count_independent_of_chunk_size(spark, pairs, chunk):
         sums[k] = sums.get(k, 0) + v
         expected[i] = (counts[k], sums[k])
     assert {r["seq"]: (r["n"], r["s"]) for r in got.collect()} == expected
+
+
+@pytest.mark.parametrize("broadcast_limit", [50_000, 10])
+def test_many_hot_keys_use_a_table_of_chunks(spark, monkeypatch, broadcast_limit):
+    # 60 keys with ~20 rows each; chunks of 4 rows make every key hot, more
+    # than fit in an inline expression (and, with the low limit, more than
+    # are broadcast).
+    import eddyflow.operators.scan as scan
+
+    monkeypatch.setattr(scan, "MAX_BROADCAST_HOT_KEYS", broadcast_limit)
+    rng = random.Random(5)
+    rows = [(i, rng.randint(0, 500), i % 60, float(rng.randint(-9, 9))) for i in range(1200)]
+    df = spark.createDataFrame(rows, "seq long, t long, k int, v double")
+    plan = plan_chunks(df, ["k"], "t", 4)
+    assert plan.table is not None and not plan.inline
+    got = running(df, ["k"], ["t", "seq"], [Agg("out", "sum", F.col("v"))], plan=plan)
+    same_rows(got.toPandas(), brute(df, ["k"], ["t", "seq"], "sum", F.col("v"), False).toPandas())
+
+
+def test_cold_keys_take_the_plain_window(spark):
+    df = frame(spark, 200, 0.0, 3)
+    plan = plan_chunks(df, ["k"], "t", 10_000)
+    assert not plan.has_hot_keys
+    got = running(df, ["k"], ["t", "seq"], [Agg("out", "min", F.col("v"))], plan=plan)
+    same_rows(got.toPandas(), brute(df, ["k"], ["t", "seq"], "min", F.col("v"), False).toPandas())
