@@ -51,30 +51,29 @@ class Layout:
 def parse_lines(df: DataFrame, layout: Layout, line: str = "line") -> DataFrame:
     """Add one typed column per field and a boolean ``_valid`` column.
 
-    The fields are produced by a one-row ``inline`` generator over the cut
-    pieces.  A later filter on ``_valid`` then stays above the generator, so
-    each line is cut and parsed once; a plain projection would let the
-    optimizer push the filter below it and repeat the parse expressions in
-    the filter condition.
+    Three steps keep each line's work to one pass: a projection cuts the
+    line and trims the pieces (Spark eliminates the repeated cut there); a
+    one-row ``inline`` generator parses each trimmed piece once; the validity
+    flag is computed from the parsed values.  A later filter on ``_valid``
+    cannot move below the generator, so the optimizer never copies the parse
+    expressions into the filter condition.
     """
     pieces = java_split(F.col(line), layout.delimiter)
-    typed: list[Column] = []
-    checks: list[Column] = []
-    with_pieces = df.withColumn("_pieces", pieces)
-    for f in layout.fields:
-        raw = piece(F.col("_pieces"), f.index)
-        text = java_trim(raw) if f.trim else raw
-        value = _PARSERS[f.kind](text)
-        typed.append(value.alias(f.name))
-        if f.required:
-            checks.append(value.isNotNull())
-        else:
-            checks.append(raw.isNull() | value.isNotNull())
+    texts: list[Column] = []
+    present: list[Column] = []
+    for i, f in enumerate(layout.fields):
+        raw = piece(pieces, f.index)
+        texts.append((java_trim(raw) if f.trim else raw).alias(f"_text{i}"))
+        if not f.required:
+            present.append(raw.isNotNull().alias(f"_present{i}"))
+    cut = df.select("*", *texts, *present)
+    record = F.struct(*[_PARSERS[f.kind](F.col(f"_text{i}")).alias(f.name) for i, f in enumerate(layout.fields)])
+    parsed = cut.select(*cut.columns, F.inline(F.array(record)))
     valid = F.lit(True)
-    for c in checks:
-        valid = valid & c
-    record = F.struct(*typed, F.coalesce(valid, F.lit(False)).alias(VALID))
-    return with_pieces.select(*df.columns, F.inline(F.array(record)))
+    for i, f in enumerate(layout.fields):
+        ok = F.col(f.name).isNotNull()
+        valid = valid & (ok if f.required else (~F.col(f"_present{i}") | ok))
+    return parsed.select(*df.columns, *[f.name for f in layout.fields], valid.alias(VALID))
 
 
 def split_valid(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
