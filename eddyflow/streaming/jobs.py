@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eddyflow.functions.format import compact_bytes, tuple_line
-from eddyflow.operators.ingest import SENSOR_EVENT, SENSOR_TEMPERATURE, SENSOR_VALUE, accepted
+from eddyflow.operators.ingest import (
+    SENSOR_COUNTER,
+    SENSOR_EVENT,
+    SENSOR_READING,
+    SENSOR_TEMPERATURE,
+    SENSOR_VALUE,
+    VALID,
+    accepted,
+    parse_lines,
+)
 from eddyflow.operators.iterate import iterate_until
 from eddyflow.operators.windows import first_by, last_by, window_aggregate
 from eddyflow.operators.words import tokenize
@@ -27,7 +36,12 @@ from eddyflow.streaming.sinks import (
     write_batch_lines,
     write_batch_parquet,
 )
-from eddyflow.streaming.state import apply_with_state, count_batch_processor, running_average_processor
+from eddyflow.streaming.state import (
+    apply_with_state,
+    count_batch_processor,
+    count_trigger_processor,
+    running_average_processor,
+)
 
 ARRIVAL_ORDER = ["arrival_ts", "seq"]
 
@@ -75,6 +89,26 @@ def arrival_window_stream(lines: DataFrame, size, slide=None) -> DataFrame:
     )
 
 
+def window_stats_stream(lines: DataFrame) -> DataFrame:
+    """Count, sum and average of line field 1 per 5-second arrival window,
+    all readings under key 0, as a stream (append mode)."""
+    from eddyflow.plans.sensors import window_stats
+
+    r = accepted(lines, SENSOR_COUNTER).drop("line").withWatermark("arrival_ts", "0 seconds")
+    return window_stats(r)
+
+
+def count_trigger_stream(lines: DataFrame, every: int = 5) -> DataFrame:
+    """Every ``every``-th reading of the whole feed: its id and the cumulative
+    temperature sum, with the count and sum as state under one key."""
+    r = accepted(lines, SENSOR_TEMPERATURE).drop("line").withColumn("_all", F.lit(0))
+    fn = count_trigger_processor("sensor_id", "temperature", ARRIVAL_ORDER, every)
+    out = apply_with_state(
+        r, "_all", fn, "reading_count long, sensor_id int, sum double", "count long, total double"
+    )
+    return out.select("reading_count", "sensor_id", F.col("sum").alias("temperature_sum"))
+
+
 def session_stream(lines: DataFrame, gap="2 seconds", keyed: bool = False) -> DataFrame:
     """Arrival sessions of a stream (Spark's ``session_window``).
 
@@ -82,7 +116,9 @@ def session_stream(lines: DataFrame, gap="2 seconds", keyed: bool = False) -> Da
     constant one, so its sessions are merged on one task per micro-batch.
     """
     r = accepted(lines, SENSOR_TEMPERATURE).drop("line").withWatermark("arrival_ts", "0 seconds")
-    key = F.col("sensor_id") if keyed else F.lit(0).alias("_all")
+    # A literal key would be folded into a global aggregation, which streaming
+    # session windows reject; a key computed from a column stays a key.
+    key = F.col("sensor_id") if keyed else (F.col("seq") * 0).alias("_all")
     s = r.groupBy(key, F.session_window("arrival_ts", f"{gap}").alias("session")).agg(
         last_by("sensor_id", *ARRIVAL_ORDER).alias("last_id"),
         F.count(F.lit(1)).alias("readings"),
@@ -94,12 +130,14 @@ def session_stream(lines: DataFrame, gap="2 seconds", keyed: bool = False) -> Da
     return s.select(start, end, F.col("last_id").alias("sensor_id"), "temperature_sum")
 
 
-def event_window_stream(lines: DataFrame, size="3 seconds") -> DataFrame:
+def event_window_stream(lines: DataFrame, size="3 seconds", slide=None, carry: str = "first") -> DataFrame:
     """Event-time window sums under Spark's own watermark (no slack).
 
-    Spark advances the watermark between micro-batches and drops rows behind
-    it, so which late readings are dropped depends on how the input is cut
-    into batches; the batch jobs apply the exact per-reading rule instead.
+    ``carry`` picks the reading whose id and event time the window reports:
+    the ``first`` or the ``last`` in arrival order.  Spark advances the
+    watermark between micro-batches and drops rows behind it, so which late
+    readings are dropped depends on how the input is cut into batches; the
+    batch jobs apply the exact per-reading rule instead.
     """
     r = (
         accepted(lines, SENSOR_EVENT)
@@ -107,18 +145,36 @@ def event_window_stream(lines: DataFrame, size="3 seconds") -> DataFrame:
         .withColumn("event_ts", F.timestamp_millis("event_ms"))
         .withWatermark("event_ts", "0 seconds")
     )
+    pick = first_by if carry == "first" else last_by
     return window_aggregate(
         r,
         "event_ts",
         size,
         [
-            first_by("sensor_id", *ARRIVAL_ORDER).alias("sensor_id"),
+            pick("sensor_id", *ARRIVAL_ORDER).alias("sensor_id"),
             F.sum("temperature").alias("temperature_sum"),
-            first_by("event_ms", *ARRIVAL_ORDER).alias("event_ms"),
+            pick("event_ms", *ARRIVAL_ORDER).alias("event_ms"),
         ],
+        slide=slide,
     )
 
 
+def run_ingest_stream(lines: DataFrame, table: str, quarantine: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Typed readings to ``table`` and rejected lines to ``quarantine``, both
+    written per micro-batch (idempotent by batch id) from one parse."""
+    cols = ["seq", "arrival_ts", "sensor_id", "gen_ts", "temperature", "event_ms"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(batch, SENSOR_READING).persist()
+        try:
+            write_batch_parquet(parsed.where(F.col(VALID)).select(*cols), table, batch_id)
+            write_batch_parquet(parsed.where(~F.col(VALID)).select("seq", "arrival_ts", "line"), quarantine, batch_id)
+        finally:
+            parsed.unpersist()
+
+    return run(lines, checkpoint, foreach_batch=sink, **kw)
+
+
 # Windowed join of two streams ------------------------------------------------------
 
 def people_country_join_stream(people_lines: DataFrame, country_lines: DataFrame, size, slide=None) -> DataFrame:
@@ -133,6 +189,27 @@ def people_country_join_stream(people_lines: DataFrame, country_lines: DataFrame
     return people_country_join(p, c, size, slide)
 
 
+def run_people_country_join_stream(
+    people_lines: DataFrame,
+    country_lines: DataFrame,
+    checkpoint: str,
+    output: str,
+    size="1 second",
+    slide="2 seconds",
+    text_output: str | None = None,
+    **kw,
+) -> StreamingQuery:
+    """The streamed join written to a parquet table and, when ``text_output``
+    is given, as ``(country_id,person,country)`` lines; each micro-batch's
+    pairs are written once per sink (idempotent by batch id)."""
+    pairs = people_country_join_stream(people_lines, country_lines, size, slide)
+    sinks = [lambda b, i: write_batch_parquet(b, output, i)]
+    if text_output:
+        text = tuple_line("country_id", "person", "country")
+        sinks.append(lambda b, i: write_batch_lines(b, text, text_output, i))
+    return run(pairs, checkpoint, foreach_batch=fan_out(*sinks), **kw)
+
+
 # Keyed state --------------------------------------------------------------------
 
 def running_avg_stream(lines: DataFrame) -> DataFrame:

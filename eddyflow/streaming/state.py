@@ -89,6 +89,32 @@ def count_batch_processor(key_col: str, value: str, order: list[str], size: int,
     return fn
 
 
+def count_trigger_processor(id_col: str, value: str, order: list[str], every: int):
+    """On every ``every``-th row of a key: ``(reading_count, id, cumulative
+    sum)``; nothing is purged.  State: ``(count, total)`` of all rows so far."""
+
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _rows(batches, order)
+        if rows.empty:
+            return
+        count, total = state.get if state.exists else (0, 0.0)
+        values = rows[value].astype("float64").to_numpy()
+        totals = total + np.cumsum(values)
+        counts = count + np.arange(1, len(values) + 1)
+        state.update((int(counts[-1]), float(totals[-1])))
+        hits = counts % every == 0
+        if hits.any():
+            yield pd.DataFrame(
+                {
+                    "reading_count": counts[hits].astype("int64"),
+                    id_col: rows[id_col].to_numpy()[hits],
+                    "sum": totals[hits],
+                }
+            )
+
+    return fn
+
+
 def apply_with_state(
     df: DataFrame, key: str, fn, out_schema: str, state_schema: str
 ) -> DataFrame:

@@ -41,9 +41,9 @@ def sensor_feed(spark, small):
 def run_in_two_parts(spark, scratch, source_df, make_query, parts=4):
     """Deliver half the files, drain, stop; deliver the rest, restart, drain."""
     src = os.path.join(scratch, "in")
-    schema = deliver(source_df, src, parts, 0, parts // 2)
-    for stop in (parts // 2, parts):
-        deliver(source_df, src, parts, stop - parts // 2 if stop == parts else 0, stop)
+    half = parts // 2
+    for start, stop in ((0, half), (half, parts)):
+        schema = deliver(source_df, src, parts, start, stop)
         stream = stream_folder(spark, src, schema, max_files_per_trigger=1)
         make_query(stream).awaitTermination()
 
@@ -132,3 +132,94 @@ def test_event_window_stream_runs(spark, small, scratch):
     assert got.columns == ["window_start", "window_end", "sensor_id", "temperature_sum", "event_ms"]
     # Windows are emitted once each.
     assert got.count() == got.select("window_start").distinct().count() > 0
+
+
+def with_sentinel(spark, feed):
+    last = feed.agg(F.max("arrival_ts")).first()[0]
+    # A sentinel reading far in the future closes every open window and session.
+    sentinel = spark.createDataFrame([(10**9, last + dt.timedelta(days=1), "0 0 0.0 0")], feed.schema)
+    return feed.unionByName(sentinel), last
+
+
+def test_sliding_and_stats_streams_equal_batch(spark, small, scratch):
+    feed, _ = with_sentinel(spark, sensor_feed(spark, small))
+    out1, out2 = os.path.join(scratch, "sliding"), os.path.join(scratch, "stats")
+    run_in_two_parts(
+        spark, scratch, feed,
+        lambda s: jobs.run(jobs.arrival_window_stream(s, "5 seconds", "3 seconds"), out1 + "_ck", out1, available_now=True),
+    )
+    batch = read_table(spark, small, "sensor_feed")
+    same_rows(spark.read.parquet(out1).toPandas(),
+              sensors.arrival_window_sum(sensors.readings(batch), "5 seconds", "3 seconds").toPandas())
+    run_in_two_parts(
+        spark, os.path.join(scratch, "b"), feed,
+        lambda s: jobs.run(jobs.window_stats_stream(s), out2 + "_ck", out2, available_now=True),
+    )
+    same_rows(spark.read.parquet(out2).toPandas(), sensors.window_stats_query(spark, small).toPandas())
+
+
+@pytest.mark.parametrize("keyed", [False, True])
+def test_session_stream_equals_batch(spark, small, scratch, keyed):
+    feed, last = with_sentinel(spark, sensor_feed(spark, small))
+    out = os.path.join(scratch, "out")
+    run_in_two_parts(
+        spark, scratch, feed,
+        lambda s: jobs.run(jobs.session_stream(s, keyed=keyed), out + "_ck", out, available_now=True),
+    )
+    got = spark.read.parquet(out).where(F.col("session_start") <= F.lit(last))
+    batch = sensors.readings(read_table(spark, small, "sensor_feed"))
+    expected = sensors.sensor_session_sum(batch) if keyed else sensors.session_sum(batch)
+    same_rows(got.toPandas(), expected.toPandas())
+
+
+def test_count_trigger_stream_restart(spark, small, scratch):
+    out = os.path.join(scratch, "out")
+    run_in_two_parts(
+        spark, scratch, sensor_feed(spark, small),
+        lambda s: jobs.run(jobs.count_trigger_stream(s), out + "_ck", out, available_now=True),
+        parts=5,
+    )
+    same_rows(spark.read.parquet(out).toPandas(), sensors.count_trigger_sum_query(spark, small).toPandas())
+
+
+def test_sliding_event_stream_runs(spark, small, scratch):
+    out = os.path.join(scratch, "out")
+    run_in_two_parts(
+        spark, scratch, sensor_feed(spark, small),
+        lambda s: jobs.run(jobs.event_window_stream(s, "5 seconds", "3 seconds", carry="last"), out + "_ck", out,
+                           available_now=True),
+    )
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("window_start").distinct().count() > 0
+
+
+def test_ingest_stream_splits_typed_and_quarantine(spark, small, scratch):
+    table, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
+    run_in_two_parts(
+        spark, scratch, sensor_feed(spark, small),
+        lambda s: jobs.run_ingest_stream(s, table, quarantine, os.path.join(scratch, "ck"), available_now=True),
+    )
+    same_rows(spark.read.parquet(table).drop("batch_id").toPandas(), sensors.ingest_readings_query(spark, small).toPandas())
+    same_rows(spark.read.parquet(quarantine).drop("batch_id").toPandas(),
+              sensors.sensor_feed_rejects_query(spark, small).toPandas())
+
+
+def test_join_stream_equals_batch_with_text_output(spark, small, scratch):
+    from eddyflow.plans import people
+
+    ppl = read_table(spark, small, "people_feed").orderBy("arrival_ts", "seq")
+    cty = read_table(spark, small, "country_feed").orderBy("arrival_ts", "seq")
+    deliver(ppl, os.path.join(scratch, "p"), 3)
+    deliver(cty, os.path.join(scratch, "c"), 3)
+    out, txt = os.path.join(scratch, "out"), os.path.join(scratch, "txt")
+    q = jobs.run_people_country_join_stream(
+        stream_folder(spark, os.path.join(scratch, "p"), ppl.schema, 1),
+        stream_folder(spark, os.path.join(scratch, "c"), cty.schema, 1),
+        os.path.join(scratch, "ck"), out, text_output=txt, available_now=True,
+    )
+    q.awaitTermination()
+    expected = people.people_country_window_join_query(spark, small)
+    got = spark.read.parquet(out).drop("batch_id") if os.path.exists(out) else spark.createDataFrame([], expected.schema)
+    same_rows(got.toPandas(), expected.toPandas())
+    if expected.count():
+        assert spark.read.text(txt).count() == expected.count()
