@@ -68,3 +68,16 @@ def with_window_bounds(df: DataFrame) -> DataFrame:
     return df.withColumn("window_start", F.timestamp_millis("window_start_ms")).withColumn(
         "window_end", F.timestamp_millis("window_end_ms")
     )
+
+
+def stamp_arrival(df: DataFrame, out: str = "arrival_ts", source: str | None = None) -> DataFrame:
+    """Stamp each record with its arrival (processing) time.
+
+    ``source`` names a column that already holds it (a feed's arrival column,
+    or Kafka's ``timestamp``); without one, ``current_timestamp()`` stamps all
+    records of a micro-batch (or of a batch query) with the same instant.
+    Stamping once makes processing-time windows repeatable: every later
+    operator reads the column instead of the wall clock.
+    """
+    stamp = F.col(source).cast("timestamp") if source else F.current_timestamp()
+    return df.withColumn(out, stamp)

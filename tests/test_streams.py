@@ -223,3 +223,20 @@ def test_join_stream_equals_batch_with_text_output(spark, small, scratch):
     same_rows(got.toPandas(), expected.toPandas())
     if expected.count():
         assert spark.read.text(txt).count() == expected.count()
+
+
+def test_line_stream_of_a_watched_folder(spark, scratch):
+    from eddyflow.operators.event_time import stamp_arrival
+    from eddyflow.sources.text import line_stream
+
+    src = os.path.join(scratch, "texts")
+    os.makedirs(src)
+    for i, body in enumerate(["a b\nc\n", "d\n\ne f g\n"]):
+        with open(os.path.join(src, f"f{i}.txt"), "w") as f:
+            f.write(body)
+    lines = stamp_arrival(line_stream(spark, src))
+    out = os.path.join(scratch, "out")
+    jobs.run(jobs.word_count_updates(lines), out + "_ck", foreach_batch=lambda b, i: b.write.mode("overwrite").parquet(
+        f"{out}/batch_id={i}"), mode="update", available_now=True).awaitTermination()
+    got = {r["token"]: r["count"] for r in latest_per_key(spark.read.parquet(out), ["token"]).collect()}
+    assert got == {"a": 1, "b": 1, "c": 1, "d": 1, "e": 1, "f": 1, "g": 1}
