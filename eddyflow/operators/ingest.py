@@ -99,7 +99,7 @@ def write_ingest(
     quarantine_path: str,
     keep: list[str],
     line: str = "line",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write accepted rows (``keep`` columns) and the quarantine as parquet.
 

@@ -108,9 +108,9 @@ def run_ingest_people_countries(
     people_df: DataFrame, country_df: DataFrame, people_path: str, country_path: str, quarantine_path: str
 ) -> None:
     """Job: write typed people and country rows and the quarantine as parquet."""
-    people(people_df).write.mode("overwrite").parquet(people_path)
-    countries(country_df).write.mode("overwrite").parquet(country_path)
-    join_feed_rejects(people_df, country_df).write.mode("overwrite").parquet(quarantine_path)
+    people(people_df).write.parquet(people_path)
+    countries(country_df).write.parquet(country_path)
+    join_feed_rejects(people_df, country_df).write.parquet(quarantine_path)
 
 
 # Reference SQL ------------------------------------------------------------------------

@@ -140,10 +140,10 @@ def ingest_population_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ingest_population(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Job: write the typed reports and, with their line_id, the rejected lines."""
-    parse_reports(lines, "double").write.mode("overwrite").parquet(table_path)
-    report_rejects(lines).where(F.col("layout") == "double").select("line_id", "line").write.mode(
-        "overwrite"
-    ).parquet(quarantine_path)
+    parse_reports(lines, "double").write.parquet(table_path)
+    report_rejects(lines).where(F.col("layout") == "double").select("line_id", "line").write.parquet(
+        quarantine_path
+    )
 
 
 # Reference SQL -----------------------------------------------------------------

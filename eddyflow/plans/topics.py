@@ -76,8 +76,8 @@ def topic_record_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ingest_topic_events(frame: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Job: write typed events and the quarantined records as parquet."""
-    ingest_topic_events(frame).write.mode("overwrite").parquet(table_path)
-    event_rejects(frame).write.mode("overwrite").parquet(quarantine_path)
+    ingest_topic_events(frame).write.parquet(table_path)
+    event_rejects(frame).write.parquet(quarantine_path)
 
 
 # Windowed counts ------------------------------------------------------------------

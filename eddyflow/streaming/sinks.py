@@ -2,10 +2,11 @@
 
 Spark's file sinks record committed batches in the query's checkpoint, and a
 ``foreachBatch`` sink can be re-run for the same ``batch_id`` after a
-failure.  The per-batch writers here overwrite a folder named after the batch
-id, so a repeated batch replaces its own output instead of adding to it:
-together with a replayable source and the checkpoint this gives exactly-once
-output.
+failure.  The per-batch writers here write a folder named after the batch id and, when
+Spark replays a batch after a failure, replace that folder (written by the
+same job for the same batch) instead of adding to it: together with a
+replayable source and the checkpoint this gives exactly-once output.  Nothing
+outside a job's own batch folders is ever replaced.
 """
 
 from __future__ import annotations
@@ -16,8 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_lines(df: DataFrame, text: Column, path: str, mode: str = "overwrite") -> None:
-    """Batch text sink: one line per row, ``text`` rendered by the caller."""
+def write_lines(df: DataFrame, text: Column, path: str, mode: str = "errorifexists") -> None:
+    """Batch text sink: one line per row, ``text`` rendered by the caller.
+
+    By default an existing ``path`` is an error: a job never removes output
+    it did not write in the same run.
+    """
     df.select(text.alias("value")).write.mode(mode).text(path)
 
 

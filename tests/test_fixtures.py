@@ -25,7 +25,8 @@ def seconds(ts):
 
 
 def sensor_lines(spark, arrivals=None, extra=()):
-    """Twelve readings i = 0..11: id i, temperature 10 + i, both clocks at T0 + i s."""
+    """Twelve made-up readings i = 0..11: id i, temperature 10 + i, both
+    clocks at T0 + i s."""
     arrivals = arrivals or list(range(12))
     rows = [
         (i, T0 + dt.timedelta(seconds=arrivals[i]), f"{i} {1000 + i} {10 + i} {T0_MS + 1000 * arrivals[i]}")
@@ -190,6 +191,7 @@ def test_iteration_seeds(spark):
 
 
 def test_topic_window_counts_and_payloads(spark):
+    # Made-up device records for the test.
     recs = spark.createDataFrame(
         [(None, b"a;x", "t", 0, 0, T0), (None, b"b;y", "t", 0, 1, T0 + dt.timedelta(seconds=1)),
          (None, b"a;z", "t", 0, 2, T0 + dt.timedelta(seconds=9)), (None, b"a;w", "t", 0, 3, T0 + dt.timedelta(seconds=10)),
@@ -209,6 +211,7 @@ def test_window_join_gapped_and_tumbling(spark):
         return spark.createDataFrame([(i, T0 + dt.timedelta(seconds=s), line) for i, (s, line) in enumerate(rows)],
                                      "seq long, arrival_ts timestamp, line string")
 
+    # Made-up people and countries for the test.
     ppl = feed([(0, "1,Julia,1"), (1, "2,Thomas,2"), (2, "3,Luiz,2"), (3, "4,Ana, Jr,2")])
     cty = feed([(0, "1,Japan"), (1, "2,France"), (2, "2,FRANCE "), (3, " 2,Bad")])
     gapped = people.people_country_join(people.people(ppl), people.countries(cty), "1 second", "2 seconds").collect()
