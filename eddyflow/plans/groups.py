@@ -57,6 +57,7 @@ def member_running_count(lines: DataFrame, **kw) -> DataFrame:
 
 
 def member_running_count_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling count of each member over both feeds, one row per listed member."""
     return member_running_count(_lines(spark, folder))
 
 
@@ -80,6 +81,7 @@ def union_group_feeds(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
 
 
 def union_group_feeds_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of both feeds merged, duplicates kept: ``(feed, line_id, pos, member)``."""
     return union_group_feeds(_feed(spark, folder, "feed-a"), _feed(spark, folder, "feed-b"))
 
 
@@ -106,6 +108,7 @@ def co_map_group_feeds(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
 
 
 def co_map_group_feeds_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Both feeds mapped to ``(line_id, feed, region, members)``, the list unsplit."""
     return co_map_group_feeds(_feed(spark, folder, "feed-a"), _feed(spark, folder, "feed-b"))
 
 

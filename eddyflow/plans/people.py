@@ -21,10 +21,12 @@ from eddyflow.streaming.sinks import write_lines
 
 
 def people_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw people feed ``(seq, arrival_ts, line)``."""
     return read_table(spark, folder, "people_feed").select("seq", "arrival_ts", "line")
 
 
 def country_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw country feed ``(seq, arrival_ts, line)``."""
     return read_table(spark, folder, "country_feed").select("seq", "arrival_ts", "line")
 
 
@@ -79,6 +81,7 @@ def run_people_country_join(
 
 
 def ingest_people_countries(people_df: DataFrame, country_df: DataFrame) -> DataFrame:
+    """Typed rows of both feeds tagged ``people`` or ``country``."""
     return (
         people(people_df).select(F.lit("people").alias("feed"), "seq", "arrival_ts", "country_id", "name")
         .unionByName(
@@ -93,6 +96,7 @@ def ingest_people_countries_query(spark: SparkSession, folder: str) -> DataFrame
 
 
 def join_feed_rejects(people_df: DataFrame, country_df: DataFrame) -> DataFrame:
+    """Lines of either feed that the join cannot parse, tagged by feed."""
     return (
         rejected(people_df, PEOPLE_LINE).select(F.lit("people").alias("feed"), "seq", "line")
         .unionByName(rejected(country_df, COUNTRY_LINE).select(F.lit("country").alias("feed"), "seq", "line"))

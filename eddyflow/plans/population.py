@@ -61,6 +61,7 @@ def report_rejects(lines: DataFrame) -> DataFrame:
 # Minimum ---------------------------------------------------------------------
 
 def region_running_min(lines: DataFrame, **kw) -> DataFrame:
+    """``(line_id, region, min_population)``: each region's running minimum."""
     reports = parse_reports(lines, "int")
     return running_min(reports, ["region"], ["line_id"], "population", "min_population", **kw).select(
         "line_id", "region", "min_population"
@@ -86,6 +87,7 @@ def region_min_population_final_query(spark: SparkSession, folder: str) -> DataF
 # Average ---------------------------------------------------------------------
 
 def region_running_avg(lines: DataFrame, name: str = "avg_population", **kw) -> DataFrame:
+    """``(line_id, region, <name>)``: each region's running mean after every report."""
     reports = parse_reports(lines, "double")
     return running_avg(reports, ["region"], ["line_id"], "population", name, **kw).select(
         "line_id", "region", name
@@ -110,6 +112,7 @@ def labelled_averages(lines: DataFrame, **kw) -> DataFrame:
 
 
 def region_avg_population_labelled_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling averages with ``region: average`` labels in the JVM number format."""
     return labelled_averages(_lines(spark, folder))
 
 

@@ -15,6 +15,7 @@ from eddyflow.sources.tables import read_table
 
 
 def seeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``start_value`` column of the seed table."""
     return read_table(spark, folder, "seed_values").select("start_value")
 
 
@@ -38,6 +39,7 @@ def decrement(df: DataFrame) -> DataFrame:
 
 
 def iterate_to_multiple_of_four(values: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Run the decrement loop over ``start_value`` rows until all are finished."""
     return iterate_until(start_rows(values), decrement, divisible_by_four, max_rounds=max_rounds)
 
 

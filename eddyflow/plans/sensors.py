@@ -36,6 +36,7 @@ ORDER = ["arrival_ts", "seq"]
 
 
 def feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sensor feed ``(seq, arrival_ts, line)``."""
     return read_table(spark, folder, TABLE).select("seq", "arrival_ts", "line")
 
 
@@ -47,6 +48,7 @@ def readings(lines: DataFrame, layout: Layout = SENSOR_TEMPERATURE) -> DataFrame
 # Ingest, quarantine and stamping ---------------------------------------------
 
 def ingest_readings(lines: DataFrame) -> DataFrame:
+    """Typed readings of the full layout; ``event_ms`` null for three-field lines."""
     return readings(lines, SENSOR_READING).select(
         "seq", "arrival_ts", "sensor_id", "gen_ts", "temperature", "event_ms"
     )
@@ -69,6 +71,7 @@ def stamp_arrival_time(lines: DataFrame) -> DataFrame:
 
 
 def stamp_arrival_time_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw line with its arrival time in epoch milliseconds appended."""
     return stamp_arrival_time(feed(spark, folder))
 
 
@@ -113,6 +116,7 @@ def window_stats_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_window_stats(r: DataFrame) -> DataFrame:
+    """Per sensor and 5-second arrival window: count, sum and average temperature."""
     out = window_aggregate(
         r,
         "arrival_ts",
@@ -155,6 +159,7 @@ def user_process_window_query(spark: SparkSession, folder: str) -> DataFrame:
 # Sessions -------------------------------------------------------------------------
 
 def session_sum(r: DataFrame, **kw) -> DataFrame:
+    """Feed-wide sessions (2 s gap): start, end, last id, temperature sum."""
     out = session_aggregate(
         r.select("seq", "arrival_ts", "sensor_id", "temperature"),
         [],
@@ -173,6 +178,7 @@ def session_sum_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_session_sum(r: DataFrame, **kw) -> DataFrame:
+    """Per-sensor sessions (2 s gap): start, end, readings, temperature sum."""
     out = session_aggregate(
         r.select("seq", "arrival_ts", "sensor_id", "temperature"),
         ["sensor_id"],
@@ -193,6 +199,7 @@ def sensor_session_sum_query(spark: SparkSession, folder: str) -> DataFrame:
 # Count windows ----------------------------------------------------------------------
 
 def count_trigger_sum(r: DataFrame, **kw) -> DataFrame:
+    """Every fifth parsed reading of the feed with its cumulative sum."""
     out = count_trigger(r, [], ORDER, "temperature", 5, "temperature_sum", "reading_count", **kw)
     return out.select("reading_count", "sensor_id", "temperature_sum")
 
@@ -203,6 +210,7 @@ def count_trigger_sum_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_count_trigger_sum(r: DataFrame, **kw) -> DataFrame:
+    """Every fifth reading of each sensor with the sensor's cumulative sum."""
     out = count_trigger(r, ["sensor_id"], ORDER, "temperature", 5, "temperature_sum", "reading_count", **kw)
     return out.select("sensor_id", "reading_count", "temperature_sum")
 
@@ -213,6 +221,7 @@ def keyed_count_trigger_sum_query(spark: SparkSession, folder: str) -> DataFrame
 
 
 def sensor_count_batches(r: DataFrame, **kw) -> DataFrame:
+    """Each sensor's consecutive groups of ten readings: count, sum, average."""
     out = count_batches(r, ["sensor_id"], ORDER, "temperature", 10, "temperature_sum", "temperature_avg", **kw)
     return out.select("sensor_id", "batch_no", "count", "temperature_sum", "temperature_avg")
 
@@ -231,6 +240,7 @@ def batch_stats(r: DataFrame, **kw) -> DataFrame:
 # Running aggregates ---------------------------------------------------------------------
 
 def sensor_running_avg(r: DataFrame, **kw) -> DataFrame:
+    """``(seq, sensor_id, avg_temperature)`` after every reading."""
     return running_avg(r, ["sensor_id"], ORDER, "temperature", "avg_temperature", **kw).select(
         "seq", "sensor_id", "avg_temperature"
     )
@@ -242,6 +252,7 @@ def sensor_running_avg_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_running_min(r: DataFrame, **kw) -> DataFrame:
+    """``(seq, sensor_id, min_temperature)`` after every reading."""
     return running_min(r, ["sensor_id"], ORDER, "temperature", "min_temperature", **kw).select(
         "seq", "sensor_id", "min_temperature"
     )
@@ -258,10 +269,12 @@ def carry_last_and_add(acc: tuple, row: dict) -> tuple:
 
 
 def seed_reading(row: dict) -> tuple:
+    """The first reading of a sensor seeds the fold: (id, temperature)."""
     return (row["sensor_id"], row["temperature"])
 
 
 def user_reduce_fold(r: DataFrame) -> DataFrame:
+    """The per-sensor fold ``(last id, sum)`` emitted after every reading."""
     return user_fold(
         r.select("seq", "arrival_ts", "sensor_id", "temperature"),
         ["sensor_id"],
@@ -289,6 +302,7 @@ def timed_readings(lines: DataFrame, size, slide=None, **kw) -> DataFrame:
 
 
 def tumbling_event_sum(lines: DataFrame, **kw) -> DataFrame:
+    """3-second event-time windows; late readings dropped; first kept reading carried."""
     kept = timed_readings(lines, "3 seconds", **kw).where(on_time())
     out = kept.groupBy("window_start_ms", "window_end_ms").agg(
         first_by("sensor_id", *ORDER).alias("sensor_id"),
@@ -304,6 +318,7 @@ def tumbling_event_sum_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sliding_event_sum(lines: DataFrame, **kw) -> DataFrame:
+    """5-second event-time windows every 3 seconds; last kept reading carried."""
     kept = timed_readings(lines, "5 seconds", "3 seconds", **kw).where(on_time())
     out = kept.groupBy("window_start_ms", "window_end_ms").agg(
         last_by("sensor_id", *ORDER).alias("sensor_id"),
@@ -319,6 +334,7 @@ def sliding_event_sum_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_readings(lines: DataFrame, **kw) -> DataFrame:
+    """Readings dropped by the 3-second event-time windows, with their watermark."""
     late = timed_readings(lines, "3 seconds", **kw).where(~on_time())
     return with_window_bounds(late).select("seq", "sensor_id", "event_ms", "window_start", "watermark_ms")
 
@@ -329,6 +345,7 @@ def late_readings_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_tumbling_event_sum(lines: DataFrame, **kw) -> DataFrame:
+    """Per-sensor 3-second event-time windows under the feed watermark."""
     kept = timed_readings(lines, "3 seconds", **kw).where(on_time())
     out = kept.groupBy("sensor_id", "window_start_ms", "window_end_ms").agg(
         F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature_sum")

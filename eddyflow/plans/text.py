@@ -33,6 +33,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 # Record filters ----------------------------------------------------------------
 
 def long_word_filter(lines: DataFrame) -> DataFrame:
+    """``(line_id, file, line_no, word)`` of records longer than three units."""
     return long_records(lines, "line", 3).select("line_id", "file", "line_no", F.col("line").alias("word"))
 
 
@@ -48,6 +49,7 @@ def run_long_word_filter(spark: SparkSession, input_path: str, output_path: str)
 
 
 def long_word_upper(lines: DataFrame) -> DataFrame:
+    """Long records, upper-cased when their trimmed text exceeds five units."""
     kept = long_records(lines, "line", 3)
     return upper_long(kept, "line", "word", 5).select("line_id", "file", "line_no", "word")
 
@@ -58,6 +60,7 @@ def long_word_upper_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_long_word_upper(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Job: long records of text files, long ones upper-cased, one per line."""
     out = long_word_upper(text_scan(spark, input_path))
     write_lines(out.orderBy("line_id"), F.col("word"), output_path)
 
@@ -65,6 +68,7 @@ def run_long_word_upper(spark: SparkSession, input_path: str, output_path: str)
 # Tokens and counts ---------------------------------------------------------------
 
 def tokenize_lines(lines: DataFrame) -> DataFrame:
+    """``(line_id, pos, token)`` for every lower-case word token."""
     return tokenize(lines.select("line_id", "line"), "line", ["line_id"])
 
 
@@ -81,6 +85,7 @@ def word_count(lines: DataFrame, **kw) -> DataFrame:
 
 
 def word_count_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling count of each token at every occurrence, in line and position order."""
     return word_count(_lines(spark, folder))
 
 
@@ -91,6 +96,7 @@ def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> No
 
 
 def word_count_final(lines: DataFrame) -> DataFrame:
+    """``(token, count)``: total occurrences of each token."""
     return final_count(tokenize_lines(lines), ["token"], "count")
 
 
@@ -110,6 +116,7 @@ def split_words(line: str) -> Iterable[tuple[int, str]]:
 
 
 def user_flat_map_tokens(lines: DataFrame) -> DataFrame:
+    """Tokens from the user flat-map function; equal to ``tokenize_lines``."""
     return user_flat_map(lines, split_words, "line", "pos int, token string", keep=["line_id"])
 
 

@@ -24,6 +24,7 @@ TABLE = "topic_records"
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored topic table in Kafka's row shape."""
     return topic_frame(read_table(spark, folder, TABLE))
 
 
@@ -49,6 +50,7 @@ def event_rejects(frame: DataFrame) -> DataFrame:
 
 
 def ingest_topic_events(frame: DataFrame) -> DataFrame:
+    """Typed events of records that parse, keyed by topic, partition and offset."""
     return parse_events(frame).select(
         "topic",
         F.col("partition").alias("partition_id"),
@@ -91,6 +93,7 @@ def id_window_count(frame: DataFrame) -> DataFrame:
 
 
 def topic_id_window_count_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per device id and 10-second window with the byte payload."""
     return id_window_count(records(spark, folder))
 
 
@@ -111,6 +114,7 @@ COUNTING = Accumulator(
 
 
 def user_window_aggregate(frame: DataFrame, acc: Accumulator = COUNTING) -> DataFrame:
+    """Per id and 10-second window counts through a user accumulator."""
     events = parse_events(frame).select(
         "id",
         F.window("timestamp", "10 seconds").start.alias("window_start"),
