@@ -253,17 +253,74 @@ def batch_stats_stream(lines: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
-def run_resumable_batch_stats(lines: DataFrame, output: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Checkpointed batch statistics written to two sinks: text lines
+def run_resumable_batch_stats(lines: DataFrame, output: str, checkpoint: str, size: int = 10, **kw) -> StreamingQuery:
+    """Checkpointed statistics of every ``size`` readings of the whole feed.
+
+    Each micro-batch is numbered in arrival order with the parallel ordered
+    scan, offset by the count carried from earlier batches, and cut into
+    groups of ``size``; complete groups are written to two sinks (text lines
     ``(batch_no,key,count,sum,avg)`` under ``output/text`` and parquet under
-    ``output/table``, each idempotent per micro-batch."""
-    stats = batch_stats_stream(lines)
+    ``output/table``).  The open group's count and sum and the number of
+    groups emitted are the job's state: one row per micro-batch under
+    ``checkpoint/carry``.  Everything is written per batch id, so a replayed
+    micro-batch recomputes from the previous state and replaces only its own
+    output; no micro-batch is ever gathered into one task or one group.
+    """
+    from eddyflow.operators.scan import Agg, running
+
+    carry_path = f"{checkpoint}/carry"
     text = tuple_line("batch_no", "key", "count", "value_sum", "value_avg")
-    sink = fan_out(
-        lambda b, i: write_batch_lines(b, text, f"{output}/text", i),
-        lambda b, i: write_batch_parquet(b, f"{output}/table", i),
-    )
-    return run(stats, checkpoint, foreach_batch=sink, **kw)
+    spark = lines.sparkSession
+
+    def previous_state(batch_id: int) -> tuple[int, float, int]:
+        try:
+            states = spark.read.parquet(carry_path).where(F.col("batch_id") < batch_id)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return 0, 0.0, 0
+            raise
+        last = states.orderBy(F.col("batch_id").desc()).select("open_count", "open_sum", "emitted").first()
+        return (int(last[0]), float(last[1]), int(last[2])) if last else (0, 0.0, 0)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        open_count, open_sum, emitted = previous_state(batch_id)
+        r = accepted(batch, SENSOR_VALUE).drop("line")
+        numbered = running(r, [], ARRIVAL_ORDER, [Agg("_n", "count", F.lit(1))])
+        position = F.col("_n") + F.lit(open_count)
+        grouped = numbered.withColumn("_group", F.floor((position - 1) / F.lit(size)) + 1).groupBy("_group").agg(
+            F.count(F.lit(1)).alias("_rows"), F.sum("value").alias("_sum")
+        )
+        # The first group continues the open one: add what was carried in.
+        first = F.col("_group") == F.lit(1)
+        groups = grouped.select(
+            "_group",
+            (F.col("_rows") + F.when(first, F.lit(open_count)).otherwise(F.lit(0))).alias("count"),
+            (F.col("_sum") + F.when(first, F.lit(open_sum)).otherwise(F.lit(0.0))).alias("value_sum"),
+        ).persist()
+        try:
+            done = groups.where(F.col("count") == F.lit(size)).select(
+                (F.col("_group") + F.lit(emitted)).cast("long").alias("batch_no"),
+                F.lit(0).alias("key"),
+                F.col("count").cast("long").alias("count"),
+                "value_sum",
+                (F.col("value_sum") / F.lit(size)).alias("value_avg"),
+            )
+            write_batch_lines(done, text, f"{output}/text", batch_id)
+            write_batch_parquet(done, f"{output}/table", batch_id)
+            tail = groups.where(F.col("count") < F.lit(size)).select("count", "value_sum").first()
+            n_done = groups.where(F.col("count") == F.lit(size)).count()
+        finally:
+            groups.unpersist()
+        if tail is None and n_done == 0:
+            state = (open_count, open_sum, emitted)
+        elif tail is None:
+            state = (0, 0.0, emitted + n_done)
+        else:
+            state = (int(tail[0]), float(tail[1]), emitted + n_done)
+        carry = spark.createDataFrame([state], "open_count long, open_sum double, emitted long")
+        write_batch_parquet(carry, carry_path, batch_id)
+
+    return run(lines, checkpoint, foreach_batch=sink, **kw)
 
 
 # Word counts over a watched folder --------------------------------------------------
