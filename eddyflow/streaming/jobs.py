@@ -37,6 +37,7 @@ from eddyflow.streaming.sinks import (
     write_batch_parquet,
 )
 from eddyflow.streaming.state import (
+    CarriedState,
     apply_with_state,
     count_batch_processor,
     count_trigger_processor,
@@ -109,6 +110,36 @@ def count_trigger_stream(lines: DataFrame, every: int = 5) -> DataFrame:
     return out.select("reading_count", "sensor_id", F.col("sum").alias("temperature_sum"))
 
 
+def run_count_trigger_stream(lines: DataFrame, output: str, checkpoint: str, every: int = 5, **kw) -> StreamingQuery:
+    """Every ``every``-th reading of the whole feed with the cumulative
+    temperature sum, written per micro-batch to ``output``.
+
+    Each micro-batch is numbered and summed in arrival order by the parallel
+    ordered scan, offset by the count and sum carried from earlier batches
+    (one row of state per batch under ``checkpoint/carry``).
+    """
+    from eddyflow.operators.scan import Agg, running
+
+    carried = CarriedState(lines.sparkSession, f"{checkpoint}/carry", "n long, total double", (0, 0.0))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        n0, total0 = carried.before(batch_id)
+        r = accepted(batch, SENSOR_TEMPERATURE).drop("line")
+        scanned = running(
+            r, [], ARRIVAL_ORDER,
+            [Agg("_n", "count", F.lit(1)), Agg("_sum", "sum", F.col("temperature"))],
+        ).select(
+            (F.col("_n") + F.lit(n0)).alias("reading_count"),
+            "sensor_id",
+            (F.col("_sum") + F.lit(total0)).alias("temperature_sum"),
+        )
+        write_batch_parquet(scanned.where(F.col("reading_count") % F.lit(every) == 0), output, batch_id)
+        n, total = r.agg(F.count(F.lit(1)), F.sum("temperature")).first()
+        carried.save(batch_id, (n0 + int(n), total0 + float(total or 0.0)))
+
+    return run(lines, checkpoint, foreach_batch=sink, **kw)
+
+
 def session_stream(lines: DataFrame, gap="2 seconds", keyed: bool = False) -> DataFrame:
     """Arrival sessions of a stream (Spark's ``session_window``).
 
@@ -268,22 +299,13 @@ def run_resumable_batch_stats(lines: DataFrame, output: str, checkpoint: str, si
     """
     from eddyflow.operators.scan import Agg, running
 
-    carry_path = f"{checkpoint}/carry"
     text = tuple_line("batch_no", "key", "count", "value_sum", "value_avg")
-    spark = lines.sparkSession
-
-    def previous_state(batch_id: int) -> tuple[int, float, int]:
-        try:
-            states = spark.read.parquet(carry_path).where(F.col("batch_id") < batch_id)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return 0, 0.0, 0
-            raise
-        last = states.orderBy(F.col("batch_id").desc()).select("open_count", "open_sum", "emitted").first()
-        return (int(last[0]), float(last[1]), int(last[2])) if last else (0, 0.0, 0)
+    carried = CarriedState(
+        lines.sparkSession, f"{checkpoint}/carry", "open_count long, open_sum double, emitted long", (0, 0.0, 0)
+    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        open_count, open_sum, emitted = previous_state(batch_id)
+        open_count, open_sum, emitted = carried.before(batch_id)
         r = accepted(batch, SENSOR_VALUE).drop("line")
         numbered = running(r, [], ARRIVAL_ORDER, [Agg("_n", "count", F.lit(1))])
         position = F.col("_n") + F.lit(open_count)
@@ -317,8 +339,7 @@ def run_resumable_batch_stats(lines: DataFrame, output: str, checkpoint: str, si
             state = (0, 0.0, emitted + n_done)
         else:
             state = (int(tail[0]), float(tail[1]), emitted + n_done)
-        carry = spark.createDataFrame([state], "open_count long, open_sum double, emitted long")
-        write_batch_parquet(carry, carry_path, batch_id)
+        carried.save(batch_id, state)
 
     return run(lines, checkpoint, foreach_batch=sink, **kw)
 

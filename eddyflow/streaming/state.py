@@ -20,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -122,3 +123,38 @@ def apply_with_state(
     return df.groupBy(key).applyInPandasWithState(
         fn, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+
+
+class CarriedState:
+    """A few values a ``foreachBatch`` job carries from one micro-batch to
+    the next, kept as one row per batch id under ``path`` (inside the query's
+    checkpoint folder).
+
+    ``before(batch_id)`` returns the values left by the latest earlier batch
+    (``zero`` at the start); ``save(batch_id, values)`` records this batch's.
+    A replayed batch reads the same earlier state and replaces only its own
+    row, so the job stays exactly-once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, zero: tuple):
+        self.spark, self.path, self.schema, self.zero = spark, path, schema, zero
+        self.names = [f.name for f in spark.createDataFrame([], schema).schema.fields]
+
+    def before(self, batch_id: int) -> tuple:
+        try:
+            states = self.spark.read.parquet(self.path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return self.zero
+            raise
+        last = (
+            states.where(F.col("batch_id") < batch_id)
+            .orderBy(F.col("batch_id").desc())
+            .select(*self.names)
+            .first()
+        )
+        return tuple(last) if last else self.zero
+
+    def save(self, batch_id: int, values: tuple) -> None:
+        row = self.spark.createDataFrame([values], self.schema)
+        row.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")

@@ -179,7 +179,16 @@ def test_count_trigger_stream_restart(spark, small, scratch):
         lambda s: jobs.run(jobs.count_trigger_stream(s), out + "_ck", out, available_now=True),
         parts=5,
     )
-    same_rows(spark.read.parquet(out).toPandas(), sensors.count_trigger_sum_query(spark, small).toPandas())
+    expected = sensors.count_trigger_sum_query(spark, small).toPandas()
+    same_rows(spark.read.parquet(out).toPandas(), expected)
+    # The parallel form: each micro-batch scanned in parallel, one row carried.
+    out2 = os.path.join(scratch, "out2")
+    run_in_two_parts(
+        spark, os.path.join(scratch, "b"), sensor_feed(spark, small),
+        lambda s: jobs.run_count_trigger_stream(s, out2, out2 + "_ck", available_now=True),
+        parts=5,
+    )
+    same_rows(spark.read.parquet(out2).drop("batch_id").toPandas(), expected)
 
 
 def test_sliding_event_stream_runs(spark, small, scratch):
