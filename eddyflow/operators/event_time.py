@@ -47,6 +47,10 @@ def event_windows(df: DataFrame, ms: str, size, slide=None) -> DataFrame:
     size_ms = micros(size) // 1000
     slide_ms = micros(slide) // 1000 if slide is not None else size_ms
     t = F.col(ms)
+    if slide_ms == size_ms:
+        # Tumbling: exactly one window per reading, no array needed.
+        start = t - F.pmod(t, F.lit(size_ms))
+        return df.withColumn("window_start_ms", start).withColumn("window_end_ms", start + F.lit(size_ms))
     last_k = F.floor(t / F.lit(slide_ms))
     first_k = F.floor((t - F.lit(size_ms)) / F.lit(slide_ms)) + 1
     ks = F.when(first_k <= last_k, F.sequence(first_k, last_k)).otherwise(F.array().cast("array<bigint>"))
