@@ -39,8 +39,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Rows per chunk: a (key, chunk) window holds about this many rows (for
-# evenly spread order values), which keeps every window task small.
-DEFAULT_ROWS_PER_CHUNK = 1 << 20
+# evenly spread order values), which keeps every window task to seconds.
+# Below it a key's plain window is cheaper than the extra pass that chunking
+# costs (measured: a 2.7M-row unkeyed scan ran faster as one window).
+DEFAULT_ROWS_PER_CHUNK = 1 << 22
 
 # Up to this many hot keys their chunking is a CASE expression in the plan;
 # up to MAX_BROADCAST_HOT_KEYS a broadcast table; beyond, a shuffle join.
