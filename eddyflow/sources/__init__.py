@@ -1,6 +1,6 @@
 """Readers for the feed tables, text files, line streams and topics."""
 
-from eddyflow.sources.tables import read_table, stream_table
+from eddyflow.sources.tables import read_table, stream_folder, stream_table
 from eddyflow.sources.text import line_stream, text_scan
 from eddyflow.sources.kafka import (
     KAFKA_COLUMNS,
@@ -12,6 +12,7 @@ from eddyflow.sources.kafka import (
 
 __all__ = [
     "read_table",
+    "stream_folder",
     "stream_table",
     "line_stream",
     "text_scan",
