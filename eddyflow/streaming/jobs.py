@@ -6,6 +6,10 @@ output folder and a checkpoint folder.  Offsets, state and the sink's
 progress live in the checkpoint, so a stopped job restarted on the same
 checkpoint continues without losing or repeating output.  ``run`` starts a
 query; ``drain`` runs one to the end of the data available now.
+
+Sensor jobs read streams shaped like the stored feed, ``(seq, arrival_ts,
+line)``: arrival order is ``(arrival_ts, seq)``.  A line source without an
+arrival column gets one from ``operators.event_time.stamp_arrival``.
 """
 
 from __future__ import annotations
