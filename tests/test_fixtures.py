@@ -273,3 +273,35 @@ def test_soliloquy_word_counts(spark):
     assert (final["the"], final["of"], final["to"], final["and"], final["that"]) == (22, 15, 15, 12, 7)
     last = {r["token"]: r["count"] for r in running.groupBy("token").agg(F.max("count").alias("count")).collect()}
     assert last == final
+
+
+# Made-up people (id, name, country id) and countries, each feed cycling
+# through its list; line i of a feed arrives at T0 + i seconds.
+PEOPLE = ["1,Julia,1", "2,Daniel,7", "3,Justine,2", "4,Luiz,6", "5,Alex,4", "6,Thomas,2"]
+COUNTRIES = ["1,Japan", "2,France", "3,Greece", "4,Romania", "5,Canada", "6,Mexico", "7,Brazil", "8,Morocco"]
+
+
+def cycling_feed(spark, items, repeats):
+    rows = [(i, T0 + dt.timedelta(seconds=i), items[i % len(items)]) for i in range(len(items) * repeats)]
+    return spark.createDataFrame(rows, "seq long, arrival_ts timestamp, line string")
+
+
+@pytest.mark.parametrize(
+    "size,slide,expected",
+    [
+        ("1 second", "2 seconds", [(0, 1, "Julia", "Japan")]),
+        ("1 second", None, [(0, 1, "Julia", "Japan"), (17, 2, "Thomas", "France"), (21, 6, "Luiz", "Mexico")]),
+    ],
+)
+def test_people_country_window_join_goldens(spark, size, slide, expected):
+    ppl = people.people(cycling_feed(spark, PEOPLE, 4))
+    cty = people.countries(cycling_feed(spark, COUNTRIES, 5))
+    got = sorted((seconds(r["window_start"]), r["country_id"], r["person"], r["country"])
+                 for r in people.people_country_join(ppl, cty, size, slide).collect())
+    assert got == expected
+
+
+def test_people_country_minute_join(spark):
+    ppl = people.people(cycling_feed(spark, PEOPLE, 4))
+    cty = people.countries(cycling_feed(spark, COUNTRIES, 5))
+    assert people.people_country_join(ppl, cty, "60 seconds").count() == 120
