@@ -11,7 +11,7 @@ from eddyflow.plans import groups, people, population, seeds, sensors, text, top
 T0_MS = 1704067200000
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
-WORDS = ["This", "is", "a", "simple", "example", "that", "shows", "how", "transformations", "work", "in", "Flink"]
+WORDS = ["This", "is", "a", "simple", "example", "that", "shows", "how", "transformations", "work", "in", "Spark"]
 
 
 def text_frame(spark, lines):
@@ -39,9 +39,9 @@ def sensor_lines(spark, arrivals=None, extra=()):
 def test_long_word_filter_and_upper(spark):
     lines = text_frame(spark, WORDS + ["ab  ", "abc"])
     kept = [r["word"] for r in text.long_word_filter(lines).orderBy("line_id").collect()]
-    assert kept == ["This", "simple", "example", "that", "shows", "transformations", "work", "Flink", "ab  "]
+    assert kept == ["This", "simple", "example", "that", "shows", "transformations", "work", "Spark", "ab  "]
     upper = [r["word"] for r in text.long_word_upper(lines).orderBy("line_id").collect()]
-    assert upper == ["This", "SIMPLE", "EXAMPLE", "that", "shows", "TRANSFORMATIONS", "work", "Flink", "ab  "]
+    assert upper == ["This", "SIMPLE", "EXAMPLE", "that", "shows", "TRANSFORMATIONS", "work", "Spark", "ab  "]
 
 
 def test_rolling_word_count_first_line(spark):
@@ -212,14 +212,14 @@ def test_window_join_gapped_and_tumbling(spark):
                                      "seq long, arrival_ts timestamp, line string")
 
     # Made-up people and countries for the test.
-    ppl = feed([(0, "1,Julia,1"), (1, "2,Thomas,2"), (2, "3,Luiz,2"), (3, "4,Ana, Jr,2")])
+    ppl = feed([(0, "1,Julia,1"), (1, "2,Marta,2"), (2, "3,Luiz,2"), (3, "4,Ana, Jr,2")])
     cty = feed([(0, "1,Japan"), (1, "2,France"), (2, "2,FRANCE "), (3, " 2,Bad")])
     gapped = people.people_country_join(people.people(ppl), people.countries(cty), "1 second", "2 seconds").collect()
-    # Windows [0,1), [2,3): second 1 falls in a gap, so Thomas meets no one.
+    # Windows [0,1), [2,3): second 1 falls in a gap, so Marta meets no one.
     assert sorted((r["country_id"], r["person"], r["country"]) for r in gapped) == [(1, "Julia", "Japan"), (2, "Luiz", "FRANCE")]
     tumbling = sorted((seconds(r["window_start"]), r["person"], r["country"]) for r in people.people_country_join(
         people.people(ppl), people.countries(cty), "1 second").collect())
-    assert tumbling == [(0, "Julia", "Japan"), (1, "Thomas", "France"), (2, "Luiz", "FRANCE")]
+    assert tumbling == [(0, "Julia", "Japan"), (1, "Marta", "France"), (2, "Luiz", "FRANCE")]
     rejects = sorted((r["feed"], r["seq"]) for r in people.join_feed_rejects(ppl, cty).collect())
     assert rejects == [("country", 3), ("people", 3)]
 
@@ -277,7 +277,7 @@ def test_soliloquy_word_counts(spark):
 
 # Made-up people (id, name, country id) and countries, each feed cycling
 # through its list; line i of a feed arrives at T0 + i seconds.
-PEOPLE = ["1,Julia,1", "2,Daniel,7", "3,Justine,2", "4,Luiz,6", "5,Alex,4", "6,Thomas,2"]
+PEOPLE = ["1,Julia,1", "2,Daniel,7", "3,Justine,2", "4,Luiz,6", "5,Alex,4", "6,Marta,2"]
 COUNTRIES = ["1,Japan", "2,France", "3,Greece", "4,Romania", "5,Canada", "6,Mexico", "7,Brazil", "8,Morocco"]
 
 
@@ -290,7 +290,7 @@ def cycling_feed(spark, items, repeats):
     "size,slide,expected",
     [
         ("1 second", "2 seconds", [(0, 1, "Julia", "Japan")]),
-        ("1 second", None, [(0, 1, "Julia", "Japan"), (17, 2, "Thomas", "France"), (21, 6, "Luiz", "Mexico")]),
+        ("1 second", None, [(0, 1, "Julia", "Japan"), (17, 2, "Marta", "France"), (21, 6, "Luiz", "Mexico")]),
     ],
 )
 def test_people_country_window_join_goldens(spark, size, slide, expected):
