@@ -394,13 +394,19 @@ def run_iterate_stream(
 
 # Topic to topic ----------------------------------------------------------------------
 
-def topic_window_count_stream(records: DataFrame) -> DataFrame:
+def topic_window_count_stream(records: DataFrame, lateness: str = "2 seconds") -> DataFrame:
     """Records per device id and 10-second window of a topic stream in
     Kafka's row shape, with the count as compact bytes; emitted in append
-    mode once the record-time watermark passes the window end."""
+    mode once the record-time watermark passes the window end.
+
+    Producer timestamps of a topic are not strictly ordered (records can be
+    a little behind their neighbours, and partitions interleave), so the
+    watermark trails the largest record time by ``lateness``; records later
+    than that are dropped by Spark.
+    """
     from eddyflow.plans.topics import parse_events
 
-    events = parse_events(records).withWatermark("timestamp", "0 seconds")
+    events = parse_events(records).withWatermark("timestamp", lateness)
     counts = window_aggregate(events, "timestamp", "10 seconds", [F.count(F.lit(1)).alias("count")], keys=["id"])
     return counts.select("id", "window_start", "window_end", "count", compact_bytes("count").alias("payload"))
 

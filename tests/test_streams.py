@@ -249,3 +249,40 @@ def test_line_stream_of_a_watched_folder(spark, scratch):
         f"{out}/batch_id={i}"), mode="update", available_now=True).awaitTermination()
     got = {r["token"]: r["count"] for r in latest_per_key(spark.read.parquet(out), ["token"]).collect()}
     assert got == {"a": 1, "b": 1, "c": 1, "d": 1, "e": 1, "f": 1, "g": 1}
+
+
+def test_event_window_stream_equals_batch_without_late_rows(spark, scratch):
+    # Made-up readings whose event times never go backwards, then a sentinel
+    # reading far in the future that closes every window.
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    t0_ms = 1704067200000
+    rows = [(i, t0 + dt.timedelta(seconds=i), f"{i % 3} 0 {10 + i} {t0_ms + 700 * i}") for i in range(40)]
+    rows.append((99, t0 + dt.timedelta(days=1), f"0 0 0.0 {t0_ms + 86_400_000}"))
+    feed = spark.createDataFrame(rows, "seq long, arrival_ts timestamp, line string")
+    out = os.path.join(scratch, "out")
+    run_in_two_parts(
+        spark, scratch, feed,
+        lambda s: jobs.run(jobs.event_window_stream(s), out + "_ck", out, available_now=True),
+    )
+    got = spark.read.parquet(out).where(F.col("event_ms") < F.lit(t0_ms + 86_400_000))
+    expected = sensors.tumbling_event_sum(feed.where(F.col("seq") < 99))
+    same_rows(got.toPandas(), expected.toPandas())
+
+
+def test_topic_window_count_stream_equals_batch(spark, small, scratch):
+    from eddyflow.plans import topics
+    from eddyflow.sources.kafka import topic_frame
+
+    stored = read_table(spark, small, "topic_records").orderBy("record_ts", "partition_id", "record_offset")
+    last = stored.agg(F.max("record_ts")).first()[0]
+    # A made-up sentinel record far in the future closes every window.
+    sentinel = spark.createDataFrame(
+        [(None, b"sentinel;x", "device-events", 0, 10**9, last + dt.timedelta(days=1), 0)], stored.schema
+    )
+    out = os.path.join(scratch, "out")
+    run_in_two_parts(
+        spark, scratch, stored.unionByName(sentinel),
+        lambda s: jobs.run(jobs.topic_window_count_stream(topic_frame(s)), out + "_ck", out, available_now=True),
+    )
+    got = spark.read.parquet(out).where(F.col("id") != "sentinel")
+    same_rows(got.toPandas(), topics.topic_id_window_count_query(spark, small).toPandas())
