@@ -24,17 +24,24 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Replayable stream of a table: its parquet file(s) in ``folder``.
+    """Replayable stream of a table stored as ``<folder>/<name>.parquet``.
 
+    The table may be one parquet file (streamed from ``folder`` with a file
+    name filter) or a directory of part files (streamed as that directory).
     A file source records which files it has consumed in the query's
     checkpoint, so a restarted query resumes where it stopped.  The schema is
     taken from the current files, as a streaming file source needs one.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(folder, name)
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def stream_folder(
