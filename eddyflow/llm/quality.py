@@ -40,7 +40,7 @@ RULES = (
     Rule("digits", share_over(r"\p{N}", 0.3)),
     Rule("few letters", lambda text: ~F.coalesce(share_over(r"\p{L}", 0.5)(text), F.lit(False))),
     Rule("very long words", lambda text: text.rlike(r"[^\x20\x09-\x0D]{1000}")),
-    Rule("repeated lines", lambda text: _repeated_lines(text) > 0.3 * F.size(_worded_lines(text))),
+    Rule("repeated lines", lambda text: _repeated_lines(text) > 0.5 * F.size(_worded_lines(text))),
 )
 
 
