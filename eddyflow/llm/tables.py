@@ -28,6 +28,16 @@ def kept(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def without_ids(documents: DataFrame, ids: DataFrame, id_column: str, name: str) -> DataFrame:
+    """``documents`` but for those whose id is in the only column of ``ids``.
+
+    Rows with a null id stay.  The ids are written first, so that Spark sees whether they
+    are few enough to spare the documents a shuffle.
+    """
+    gone = kept(ids.toDF("gone_id").distinct(), name)
+    return documents.join(gone, column_of(documents, id_column) == gone["gone_id"], "left_anti")
+
+
 def lower_ascii(text):
     """A-Z in lower case; all other characters stay."""
     return F.translate(text, UPPER, UPPER.lower())

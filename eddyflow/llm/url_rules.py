@@ -7,7 +7,7 @@ is the longest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,49 +27,43 @@ RULES = {
 }
 
 
-class RuleTrie:
-    """Nodes are dictionaries by label or segment.
+def rule_trie(rules: Iterable[str]) -> dict:
+    """Nested dictionaries by host label and, below the key ``/``, by path segment.
 
-    At a node, ``None`` has the rules whose path ends inside or before the next segment:
-    pairs of that last piece and the rule.
+    At a node, ``None`` has the rules that end inside or before the next segment: pairs of
+    their last piece and the rule.
     """
-
-    def __init__(self, rules: dict[str, str]):
-        self.hosts: dict = {}
-        self.verdicts = dict(rules)
-        for rule in rules:
-            host, slash, path = rule.partition("/")
-            *segments, piece = (slash + path).split("/")
-            node = self.hosts
-            for label in reversed(host.split(".")):
-                node = node.setdefault(label, {})
-            node = node.setdefault("/", {})  # no label holds a slash
-            for segment in segments:
-                node = node.setdefault(segment, {})
-            node.setdefault(None, []).append((piece, rule))
-
-    def longest(self, host: str, path: str) -> str | None:
-        """The fitting rule with the longest host and, of these, the longest path."""
-        found, node = None, self.hosts
-        *segments, last = path.split("/")
-        for label in reversed(host.split(".")):
-            node = node.get(label)
-            if node is None:
-                break
-            found = self._longest_path(node.get("/"), segments, last) or found
-        return found
-
-    @staticmethod
-    def _longest_path(node: dict | None, segments: list[str], last: str) -> str | None:
-        found = None
-        for segment in [*segments, None]:
-            if node is None:
-                break
-            following = last if segment is None else segment
-            fits = [x for x in node.get(None, ()) if following.startswith(x[0])]
-            found = max(fits, key=lambda x: len(x[0]))[1] if fits else found
-            node = node.get(segment) if segment is not None else None
-        return found
+    trie: dict = {}
+    for rule in rules:
+        host, slash, path = rule.partition("/")
+        *segments, piece = (slash + path).split("/")
+        node = trie
+        for step in [*reversed(host.split(".")), "/", *segments]:
+            node = node.setdefault(step, {})
+        node.setdefault(None, []).append((piece, rule))
+    return trie
+
+
+def longest_rule(trie: dict, host: str, path: str) -> str | None:
+    """The fitting rule with the longest host and, of these, the longest path."""
+    found, node = None, trie
+    for label in reversed(host.split(".")):
+        node = node.get(label)
+        if node is None:
+            break
+        found = _longest_path(node.get("/"), path.split("/")) or found
+    return found
+
+
+def _longest_path(node: dict | None, segments: list[str]) -> str | None:
+    found = None
+    for segment in segments:
+        if node is None:
+            break
+        fits = [x for x in node.get(None, ()) if segment.startswith(x[0])]
+        found = max(fits, key=lambda x: len(x[0]))[1] if fits else found
+        node = node.get(segment)
+    return found
 
 
 def host_and_path(url: str | None) -> tuple[str, str]:
@@ -93,19 +87,19 @@ def judge_urls(url: Column, rules: dict[str, str] = RULES, otherwise: str = "all
     """
     if sum(map(len, rules)) > MOST_RULE_BYTES:
         raise ValueError(f"rules over {MOST_RULE_BYTES} bytes don't fit a broadcast trie; judge the urls by parts of them")
-    trie = SparkSession.active().sparkContext.broadcast(RuleTrie(rules))
+    trie = SparkSession.active().sparkContext.broadcast(rule_trie(rules))
 
     @F.pandas_udf("host string, path string, rule string, verdict string")
     def judged(urls: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in urls:
             parts = [host_and_path(x) for x in batch]
-            found = [trie.value.longest(*x) for x in parts]
+            found = [longest_rule(trie.value, *x) for x in parts]
             yield pd.DataFrame(
                 {
                     "host": [x for x, _ in parts],
                     "path": [x for _, x in parts],
                     "rule": found,
-                    "verdict": [trie.value.verdicts.get(x, otherwise) for x in found],
+                    "verdict": [rules.get(x, otherwise) for x in found],
                 }
             )
 
