@@ -22,7 +22,9 @@ from eddyflow.llm.words import texts_in_slices, word_hashes
 DIMENSIONS, DIMENSION_BITS = 3, 16
 VECTOR = 256
 #: Ids of one worker's words that are kept for reuse.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 700_000
+#: Text in one sorted range.  A word is tokenized once in each, so small ranges cost more.
+RANGE_BYTES = 128_000_000
 
 
 def hilbert_key(at: np.ndarray, bits: int = DIMENSION_BITS) -> np.ndarray:
@@ -176,7 +178,8 @@ def pack_documents(
         column_of(documents, id_column).cast("long").alias("doc_id"), column_of(documents, text_column).alias("text")
     )
     order = ["place", F.xxhash64("doc_id"), "doc_id"]
-    along = with_places(texts).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
+    along = with_places(texts).repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     return along.select("doc_id", "text").mapInArrow(packed, schema)
 
