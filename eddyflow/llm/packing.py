@@ -80,8 +80,8 @@ def with_places(documents: DataFrame) -> DataFrame:
 class WordIds:
     """Token ids of texts, as little-endian 32-bit numbers.
 
-    The tokenizer never looks across blanks, so a text's ids are those of its words, and
-    each word is tokenized once as long as it is kept.
+    The tokenizer never looks across blanks and takes capitals as small letters, so a text's
+    ids are those of its words in lower case.  Each is tokenized once as long as it is kept.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -91,7 +91,7 @@ class WordIds:
         self.tokenizer, self.ids = Tokenizer.from_file(tokenizer_file), {}
 
     def of(self, text: str) -> bytes:
-        words = text.encode().split()
+        words = text.encode().lower().split()
         new = [x for x in set(words) if x not in self.ids]
         if new:
             if len(self.ids) > KEPT_WORDS:
