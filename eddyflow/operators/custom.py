@@ -62,7 +62,7 @@ def _cut_groups(pdf: pd.DataFrame, group_cols: list[str]) -> Iterator[tuple[tupl
     change[0] = True
     for c in group_cols:
         v = columns[c]
-        change[1:] |= v[1:] != v[:-1]
+        change[1:] |= (v[1:] != v[:-1]) & ~(pd.isna(v[1:]) & pd.isna(v[:-1]))
     starts = np.flatnonzero(change).tolist() + [len(pdf)]
     key_arrays = [pdf[c].tolist() for c in group_cols]
     for a, b in zip(starts[:-1], starts[1:]):
@@ -101,7 +101,7 @@ def stream_groups(
             if pdf.empty:
                 continue
             last = pdf[group_cols].iloc[-1]
-            in_last = (pdf[group_cols] == last).all(axis=1)
+            in_last = ((pdf[group_cols] == last) | (pdf[group_cols].isna() & last.isna())).all(axis=1)
             held = pdf[in_last]
             rows = rows_of(pdf[~in_last])
             if rows:
@@ -174,7 +174,7 @@ def user_fold(
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
-                k = tuple(rec[c] for c in keys)
+                k = tuple(None if pd.isna(rec[c]) else rec[c] for c in keys)
                 if k != current_key:
                     current_key, acc = k, seed(rec)
                 else:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 
@@ -18,7 +19,7 @@ def iterate_until(
     df: DataFrame,
     step: Callable[[DataFrame], DataFrame],
     done: Callable[[DataFrame], Column],
-    max_rounds: int = 1000,
+    max_rounds: int | None = None,
     checkpoint: bool = True,
 ) -> DataFrame:
     """Feed unfinished rows back through ``step`` until none remain.
@@ -28,14 +29,14 @@ def iterate_until(
     The unfinished set is checkpointed each round (to the session's reliable
     checkpoint folder), so the plan and lineage stay one round deep and a lost
     executor recomputes at most one round.  The loop ends when no unfinished
-    row remains; rows still unfinished after ``max_rounds`` raise instead of
-    being dropped.
+    row remains.  With ``max_rounds``, rows still unfinished by then raise instead
+    of being dropped.
     """
     if checkpoint:
         ensure_rdd_checkpoint_dir(df.sparkSession)
     finished: list[DataFrame] = []
     current = df
-    for _ in range(max_rounds + 1):
+    for _ in count() if max_rounds is None else range(max_rounds + 1):
         flag = done(current)
         finished.append(current.where(flag))
         pending = current.where(~flag)

@@ -38,7 +38,7 @@ def decrement(df: DataFrame) -> DataFrame:
     return df.select("seed", (F.col("value") - 1).alias("value"), (F.col("steps") + 1).alias("steps"))
 
 
-def iterate_to_multiple_of_four(values: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def iterate_to_multiple_of_four(values: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Run the decrement loop over ``start_value`` rows until all are finished."""
     return iterate_until(start_rows(values), decrement, divisible_by_four, max_rounds=max_rounds)
 

@@ -40,28 +40,31 @@ def test_text_scan_across_file_splits(spark, scratch):
 
 
 def test_long_word_jobs_write_lines(spark, scratch):
-    src = write(scratch, "words.txt", ["This", "is", "a", "simple", "example", "ab  "])
+    src = write(scratch, "words.txt", ["oar", "lantern", "reeds", "ab  "])
     out = os.path.join(scratch, "out")
     text.run_long_word_upper(spark, src, out)
-    assert sorted(read_lines(spark, out)) == sorted(["This", "SIMPLE", "EXAMPLE", "ab  "])
+    assert sorted(read_lines(spark, out)) == ["LANTERN", "ab  ", "reeds"]
     out2 = os.path.join(scratch, "out2")
     text.run_word_count(spark, src, out2)
-    assert "(simple,1)" in read_lines(spark, out2)
+    assert "(lantern,1)" in read_lines(spark, out2)
+    out3 = os.path.join(scratch, "out3")
+    text.run_long_word_filter(spark, src, out3)
+    assert sorted(read_lines(spark, out3)) == ["ab  ", "lantern", "reeds"]
 
 
 def test_group_and_population_jobs_write_lines(spark, scratch):
-    src = write(scratch, "lists.txt", ["Asia;Japan, Japan", "Europe;France"])
+    src = write(scratch, "lists.txt", ["North;Arvel, Arvel", "South;Coru"])
     out = os.path.join(scratch, "members")
     groups.run_member_running_count(spark, src, out)
-    assert sorted(read_lines(spark, out)) == ["(France,1)", "(Japan,1)", "(Japan,2)"]
-    other = write(scratch, "other.txt", ["Oceania;Fiji"])
+    assert sorted(read_lines(spark, out)) == ["(Arvel,1)", "(Arvel,2)", "(Coru,1)"]
+    other = write(scratch, "other.txt", ["West;Fennow"])
     out2 = os.path.join(scratch, "comap")
     groups.run_co_map_group_feeds(spark, src, other, out2)
-    assert sorted(read_lines(spark, out2)) == ["(Asia,Japan, Japan)", "(Europe,France)", "(Oceania,Fiji)"]
-    reports = write(scratch, "reports.txt", ["Europe;Belgium, 11539878, 0.147", "Europe;France, 67146000, 0.858"])
+    assert sorted(read_lines(spark, out2)) == ["(North,Arvel, Arvel)", "(South,Coru)", "(West,Fennow)"]
+    reports = write(scratch, "reports.txt", ["North;Arvel, 20500000, 0.1", "North;Bryn, 60500000, 0.2"])
     out3 = os.path.join(scratch, "labels")
     population.run_region_avg_population_labelled(spark, reports, out3)
-    assert sorted(read_lines(spark, out3)) == ["Europe: 1.1539878E7", "Europe: 3.9342939E7"]
+    assert sorted(read_lines(spark, out3)) == ["North: 2.05E7", "North: 4.05E7"]
     out4 = os.path.join(scratch, "tuples")
     population.run_region_running_avg_population(spark, reports, out4)
-    assert sorted(read_lines(spark, out4)) == ["(Europe,1.1539878E7)", "(Europe,3.9342939E7)"]
+    assert sorted(read_lines(spark, out4)) == ["(North,2.05E7)", "(North,4.05E7)"]
