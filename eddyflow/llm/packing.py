@@ -21,7 +21,7 @@ from eddyflow.llm.words import texts_in_slices, word_hashes
 
 DIMENSIONS, DIMENSION_BITS = 3, 16
 VECTOR = 256
-#: Ids of one worker's words that are kept for reuse.
+#: Words whose ids a task keeps for reuse, some 200 bytes each.
 KEPT_WORDS = 700_000
 #: Text in one sorted range.  A word is tokenized once in each, so small ranges cost more.
 RANGE_BYTES = 128_000_000
@@ -84,17 +84,17 @@ class WordIds:
     ids are those of its words in lower case.  Each is tokenized once as long as it is kept.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, kept_words: int = KEPT_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.ids = Tokenizer.from_file(tokenizer_file), {}
+        self.tokenizer, self.ids, self.kept_words = Tokenizer.from_file(tokenizer_file), {}, kept_words
 
     def of(self, text: str) -> bytes:
         words = text.encode().lower().split()
         new = [x for x in set(words) if x not in self.ids]
         if new:
-            if len(self.ids) > KEPT_WORDS:
+            if len(self.ids) > self.kept_words:
                 self.ids.clear()
                 new = list(set(words))
             found = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
@@ -122,6 +122,7 @@ def pack_documents(
     most_tokens: int = 4096,
     id_column: str = "doc_id",
     text_column: str = "text",
+    kept_words: int = KEPT_WORDS,
 ) -> DataFrame:
     """Pieces of documents, placed in sequences of up to ``most_tokens`` tokens.
 
@@ -130,14 +131,15 @@ def pack_documents(
     Each document's ids and then ``end_id`` are in exactly one place.  Sequences are full,
     but for the last ones of each sorted range, whose lengths are powers of two; so nothing
     needs padding.  A null or empty text is ``end_id`` alone.  Rows with a null or repeated
-    id are packed like others.  Other columns are not read.
+    id are packed like others.  Other columns are not read.  A smaller ``kept_words`` needs
+    less memory and more time, with the same result.
 
     Ranges are cut by place and then by a hash of the id, so many copies of a text spread
     over several.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        words, end = WordIds(tokenizer_file, kept_words), np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
         held: list[tuple] = []  # doc_id, start, doc_tokens, ids of what isn't in a sequence yet
 

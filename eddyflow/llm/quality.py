@@ -92,7 +92,7 @@ def _words_in_repeated_windows(grams: str) -> Column:
     in_order = F.array_sort(F.transform(grams, lambda gram, at: F.struct(gram.alias("gram"), at.alias("at"))))
 
     def repeated(pairs: Column) -> Column:
-        other = lambda i: F.get(pairs, i)["gram"]
+        other = lambda i: F.get(pairs, i)["gram"]
         return F.filter(
             F.transform(
                 pairs,
@@ -107,7 +107,7 @@ def _words_in_repeated_windows(grams: str) -> Column:
         reach = F.transform(starts, lambda at, i: F.least(F.lit(WINDOW), F.coalesce(F.get(starts, i + 1) - at, F.lit(WINDOW))))
         return F.aggregate(reach, F.lit(0), lambda total, more: total + more)
 
-    bound = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))
+    bound = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))
     return bound(in_order, lambda pairs: bound(F.array_sort(repeated(pairs)), covered))
 
 
@@ -115,7 +115,7 @@ def text_measures(texts: DataFrame) -> DataFrame:
     """Adds word, symbol and repetition counts to a table with a column ``text`` without nulls."""
     trimmed = F.btrim("text", F.lit(BLANKS))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BLANK + "+"))
-    window = lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)])
+    window = lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)])
     grams = F.when(
         F.size("words") >= WINDOW, F.transform(F.sequence(F.lit(0), F.size("words") - WINDOW), window)
     ).otherwise(F.array().cast("array<bigint>"))
