@@ -59,10 +59,10 @@ def chunks(documents: DataFrame, bits: int) -> DataFrame:
             for rows, data, offsets in texts_in_slices(batch.column(1)):
                 starts, ends = word_edges(data, offsets)
                 first = chunk_starts(data, offsets, starts, bits)
-                after = np.append(first[1:], len(starts))
+                after = np.append(first, len(starts))[1:]
                 begin, end = starts[first], ends[after - 1]
                 text = np.searchsorted(offsets, begin, "right") - 1
-                reach = np.minimum(np.append(begin[1:], len(data)), offsets[text + 1])
+                reach = np.minimum(np.append(begin, len(data))[1:], offsets[text + 1])
                 view = memoryview(data)
                 digests = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(begin.tolist(), end.tolist())]
                 columns = [
