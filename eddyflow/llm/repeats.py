@@ -89,7 +89,7 @@ def repeated_passages(
     Returns ``doc_id, start, length, n_words, kept_in``: the passage's bytes, its words and
     the documents in which its chunks stay.  A passage is a run of repeated chunks with
     ``min_words`` words or more; chunks have ``2**bits`` bytes on average and whole words, so
-    a passage may lack a few words at its ends.  Repetition inside one document is left
+    a passage may lack a few words at its ends, or have a few more that a third document has.  Repetition inside one document is left
     alone, also where rows repeat an id.  Rows with a null id or text have no passages.
     """
     texts = documents.select(
