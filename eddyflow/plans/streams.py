@@ -3,22 +3,27 @@
 Each query replays a feed table as a file stream (a replayable source),
 runs the streaming job to the end of the available data with its checkpoint
 in a fresh folder under the session's checkpoint root, and returns the table
-the job wrote.  The same job functions (``eddyflow.streaming.jobs``) run
+the job wrote.  Jobs with state get the feed in ordered deliveries and are
+restarted for each.  The same job functions (``eddyflow.streaming.jobs``) run
 unchanged on live sources; these queries make their output inspectable.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eddyflow.plans import seeds as seed_plans
 from eddyflow.plans import sensors as sensor_plans
 from eddyflow.plans import text as text_plans
 from eddyflow.plans import sql as q
 from eddyflow.session import run_folder
-from eddyflow.sources.tables import stream_table
+from eddyflow.sources.tables import read_table, stream_table
 from eddyflow.streaming import jobs
+from eddyflow.streaming.replay import replayed
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -38,6 +43,20 @@ def _drain_to_table(df: DataFrame, spark: SparkSession, name: str, mode: str = "
     return spark.read.parquet(f"{base}/out")
 
 
+def _replay_readings(
+    spark: SparkSession, folder: str, job: Callable[[DataFrame], DataFrame], name: str, clock: str | None = None
+) -> DataFrame:
+    """The table that ``job`` writes when the sensor feed arrives in order and
+    the job is restarted between deliveries."""
+    lines = read_table(spark, folder, "sensor_feed").select("seq", "arrival_ts", "line")
+
+    def start(stream: DataFrame, base: str) -> StreamingQuery:
+        return jobs.run(job(stream), f"{base}/checkpoint", f"{base}/out", available_now=True)
+
+    base = replayed(lines, jobs.ARRIVAL_ORDER, name, start, clock)
+    return spark.read.parquet(f"{base}/out")
+
+
 def event_window_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     """3-second event-time window sums under Spark's streaming watermark."""
     lines = stream_table(spark, folder, "sensor_feed")
@@ -46,21 +65,22 @@ def event_window_stream_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_running_avg_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor rolling average from the stateful stream, one row per reading."""
-    lines = stream_table(spark, folder, "sensor_feed")
-    return _drain_to_table(jobs.running_avg_stream(lines), spark, "sensor_running_avg_stream")
+    return _replay_readings(spark, folder, jobs.running_avg_stream, "sensor_running_avg_stream")
 
 
 def user_keyed_state_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor groups of ten readings from the keyed-state stream."""
-    lines = stream_table(spark, folder, "sensor_feed")
-    return _drain_to_table(jobs.sensor_batches_stream(lines), spark, "user_keyed_state")
+    return _replay_readings(spark, folder, jobs.sensor_batches_stream, "user_keyed_state")
 
 
 def resumable_batch_stats_query(spark: SparkSession, folder: str) -> DataFrame:
     """Batch statistics of the checkpointed two-sink job (its parquet sink)."""
-    base = run_folder(spark, "resumable_batch_stats")
-    lines = stream_table(spark, folder, "sensor_feed")
-    jobs.run_resumable_batch_stats(lines, f"{base}/out", f"{base}/checkpoint", available_now=True).awaitTermination()
+    lines = read_table(spark, folder, "sensor_feed").select("seq", "arrival_ts", "line")
+
+    def start(stream: DataFrame, base: str) -> StreamingQuery:
+        return jobs.run_resumable_batch_stats(stream, f"{base}/out", f"{base}/checkpoint", available_now=True)
+
+    base = replayed(lines, jobs.ARRIVAL_ORDER, "resumable_batch_stats", start)
     schema = "batch_no bigint, key int, count bigint, value_sum double, value_avg double"
     return _read_or_empty(spark, f"{base}/out/table", schema).select(
         "batch_no", "key", "count", "value_sum", "value_avg"
@@ -69,25 +89,31 @@ def resumable_batch_stats_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def iterate_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     """The decrement-until-divisible-by-four loop run on each arriving batch."""
-    base = run_folder(spark, "iterate_stream")
-    values = stream_table(spark, folder, "seed_values")
-    jobs.run_iterate_stream(
-        values,
-        seed_plans.start_rows,
-        seed_plans.decrement,
-        seed_plans.divisible_by_four,
-        f"{base}/out",
-        f"{base}/checkpoint",
-        available_now=True,
-    ).awaitTermination()
+    values = read_table(spark, folder, "seed_values")
+
+    def start(stream: DataFrame, base: str) -> StreamingQuery:
+        return jobs.run_iterate_stream(
+            stream,
+            seed_plans.start_rows,
+            seed_plans.decrement,
+            seed_plans.divisible_by_four,
+            f"{base}/out",
+            f"{base}/checkpoint",
+            available_now=True,
+        )
+
+    base = replayed(values, values.columns, "iterate_stream", start)
     return _read_or_empty(spark, f"{base}/out", "seed int, value int, steps int").select("seed", "value", "steps")
 
 
 def word_count_stream_restart_query(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of the text files streamed from a watched folder."""
-    base = run_folder(spark, "word_count_stream")
-    lines = stream_table(spark, folder, "text_lines")
-    jobs.run_word_count_stream(lines, f"{base}/out", f"{base}/checkpoint", available_now=True).awaitTermination()
+    lines = read_table(spark, folder, "text_lines")
+
+    def start(stream: DataFrame, base: str) -> StreamingQuery:
+        return jobs.run_word_count_stream(stream, f"{base}/out", f"{base}/checkpoint", available_now=True)
+
+    base = replayed(lines, ["file"], "word_count_stream", start)  # a file's lines arrive together
     updates = _read_or_empty(spark, f"{base}/out", "token string, count bigint, batch_id int")
     if "batch_id" not in updates.columns:
         updates = updates.withColumn("batch_id", F.lit(0))
@@ -95,16 +121,22 @@ def word_count_stream_restart_query(spark: SparkSession, folder: str) -> DataFra
 
 
 def tumbling_arrival_stream_query(spark: SparkSession, folder: str) -> DataFrame:
-    """3-second arrival-window sums as a stream; a window is emitted when a
-    later arrival passes its end, so the newest window is still open."""
-    lines = stream_table(spark, folder, "sensor_feed")
-    return _drain_to_table(jobs.arrival_window_stream(lines, "3 seconds"), spark, "tumbling_arrival_stream")
+    """3-second arrival-window sums as a stream; the newest window closes when
+    the feed has been quiet for an hour."""
+
+    def job(lines: DataFrame) -> DataFrame:
+        return jobs.arrival_window_stream(lines, "3 seconds")
+
+    return _replay_readings(spark, folder, job, "tumbling_arrival_stream", clock="arrival_ts")
 
 
 def sensor_session_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor arrival sessions as a stream (Spark's session windows)."""
-    lines = stream_table(spark, folder, "sensor_feed")
-    return _drain_to_table(jobs.session_stream(lines, keyed=True), spark, "sensor_session_stream")
+
+    def job(lines: DataFrame) -> DataFrame:
+        return jobs.session_stream(lines, keyed=True)
+
+    return _replay_readings(spark, folder, job, "sensor_session_stream", clock="arrival_ts")
 
 
 def people_country_join_stream_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +169,9 @@ _VALUES = f"""
 (SELECT seq, arrival_ts, {q.decimal(q.jtrim(q.piece(q.jsplit('line', ' '), 2)))} AS v FROM sensor_feed)
 """
 
+TUMBLING_ARRIVAL_STREAM_SQL = sensor_plans.TUMBLING_ARRIVAL_SUM_SQL
+SENSOR_SESSION_STREAM_SQL = sensor_plans.SENSOR_SESSION_SUM_SQL
+
 RESUMABLE_BATCH_STATS_SQL = f"""
 SELECT batch_no, 0 AS key, count(*) AS count, sum(v) AS value_sum, sum(v) / 10 AS value_avg
 FROM (SELECT v, (row_number() OVER (ORDER BY arrival_ts, seq) - 1) // 10 + 1 AS batch_no

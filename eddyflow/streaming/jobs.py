@@ -82,9 +82,11 @@ def arrival_window_stream(lines: DataFrame, size, slide=None) -> DataFrame:
     """Arrival-time window sums of a stream of sensor lines (append mode).
 
     The watermark on ``arrival_ts`` has no slack, so a window is emitted once,
-    when a later arrival passes its end.
+    when a later arrival passes its end.  Lines that are no reading move the
+    watermark too, so a row with a time and a null line closes the windows of
+    a quiet feed.
     """
-    r = accepted(lines, SENSOR_TEMPERATURE).drop("line").withWatermark("arrival_ts", "0 seconds")
+    r = accepted(lines.withWatermark("arrival_ts", "0 seconds"), SENSOR_TEMPERATURE).drop("line")
     return window_aggregate(
         r,
         "arrival_ts",
@@ -99,7 +101,7 @@ def window_stats_stream(lines: DataFrame) -> DataFrame:
     all readings under key 0, as a stream (append mode)."""
     from eddyflow.plans.sensors import window_stats
 
-    r = accepted(lines, SENSOR_COUNTER).drop("line").withWatermark("arrival_ts", "0 seconds")
+    r = accepted(lines.withWatermark("arrival_ts", "0 seconds"), SENSOR_COUNTER).drop("line")
     return window_stats(r)
 
 
@@ -150,7 +152,7 @@ def session_stream(lines: DataFrame, gap="2 seconds", keyed: bool = False) -> Da
     A streaming session window needs a grouping key; the unkeyed form uses a
     constant one, so its sessions are merged on one task per micro-batch.
     """
-    r = accepted(lines, SENSOR_TEMPERATURE).drop("line").withWatermark("arrival_ts", "0 seconds")
+    r = accepted(lines.withWatermark("arrival_ts", "0 seconds"), SENSOR_TEMPERATURE).drop("line")
     # A literal key would be folded into a global aggregation, which streaming
     # session windows reject; a key computed from a column stays a key.
     key = F.col("sensor_id") if keyed else (F.col("seq") * 0).alias("_all")

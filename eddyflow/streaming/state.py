@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
-def _rows(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+def sorted_rows(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = [b for b in batches if len(b)]
     if not frames:
         return pd.DataFrame()
@@ -39,7 +39,7 @@ def running_average_processor(key_col: str, value: str, order: list[str], out: s
     """
 
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _rows(batches, order)
+        rows = sorted_rows(batches, order)
         if rows.empty:
             return
         n0, total0 = state.get if state.exists else (0, 0.0)
@@ -61,7 +61,7 @@ def count_batch_processor(key_col: str, value: str, order: list[str], size: int,
     count and sum and the number of groups emitted so far."""
 
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _rows(batches, order)
+        rows = sorted_rows(batches, order)
         if rows.empty:
             return
         count, total, emitted = state.get if state.exists else (0, 0.0, 0)
@@ -95,7 +95,7 @@ def count_trigger_processor(id_col: str, value: str, order: list[str], every: in
     sum)``; nothing is purged.  State: ``(count, total)`` of all rows so far."""
 
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _rows(batches, order)
+        rows = sorted_rows(batches, order)
         if rows.empty:
             return
         count, total = state.get if state.exists else (0, 0.0)
