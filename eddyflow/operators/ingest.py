@@ -19,9 +19,19 @@ from eddyflow.functions.text import java_split, java_trim, piece
 
 VALID = "_valid"
 
+# Epoch milliseconds of the years 1 to 9999, which timestamps can hold.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def _epoch_ms(text: Column) -> Column:
+    ms = to_int64(text)
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
+
+
 _PARSERS = {
     "int": to_int32,
     "long": to_int64,
+    "epoch_ms": _epoch_ms,
     "double": to_double,
     "string": lambda c: c,
 }
@@ -128,7 +138,7 @@ SENSOR_TEMPERATURE = Layout(" ", (Field("sensor_id", 0, "int"), Field("temperatu
 # Id, temperature and event time, as the event-time jobs read them.
 SENSOR_EVENT = Layout(
     " ",
-    (Field("sensor_id", 0, "int"), Field("temperature", 2, "double"), Field("event_ms", 3, "long")),
+    (Field("sensor_id", 0, "int"), Field("temperature", 2, "double"), Field("event_ms", 3, "epoch_ms")),
 )
 # The producer counter (field 1) read as a number.
 SENSOR_COUNTER = Layout(" ", (Field("value", 1, "double"),))

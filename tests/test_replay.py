@@ -6,7 +6,7 @@ import pytest
 from conftest import duck
 from helpers import same_rows, spark_rows
 
-from eddyflow.plans import people_regions, rolling_streams, strict_load, streams
+from eddyflow.plans import people_regions, rolling_streams, sensors, streams, strict_load
 from eddyflow.streaming.replay import replayed
 
 QUERIES = [
@@ -55,3 +55,10 @@ def test_strict_load_names_the_first_bad_line(spark, scratch):
     assert not os.path.exists(f"{scratch}/readings")
     strict_load.load_readings(lines.where("seq IN (1, 4)"), f"{scratch}/readings")
     assert spark.read.parquet(f"{scratch}/readings").count() == 2
+
+
+def test_event_times_that_no_timestamp_can_hold_are_skipped(spark):
+    lines = spark.createDataFrame(
+        [(1, "4 100 1.5 9223372036854775807"), (2, "4 100 2.5 1000"), (3, "4 100 1.0 -9223372036854775808")], "seq long, line string"
+    ).selectExpr("seq", "timestamp_seconds(seq) AS arrival_ts", "line")
+    assert [(r.sensor_id, r.temperature_sum, r.event_ms) for r in sensors.tumbling_event_sum(lines).collect()] == [(4, 2.5, 1000)]
