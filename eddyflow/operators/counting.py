@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddyflow.operators.scan import Agg, ChunkPlan, running
+from eddyflow.operators.scan import Agg, running
 
 
 def count_trigger(
@@ -16,8 +16,7 @@ def count_trigger(
     every: int,
     sum_name: str = "value_sum",
     count_name: str = "reading_count",
-    plan: ChunkPlan | None = None,
-    rows_per_chunk: int | None = None,
+    chunks: int | None = None,
 ) -> DataFrame:
     """On every ``every``-th row of a key, that row with the running count and
     the cumulative sum of all the key's rows so far (nothing is purged).  A
@@ -28,8 +27,7 @@ def count_trigger(
         keys,
         order,
         [Agg(count_name, "count", F.lit(1)), Agg(sum_name, "sum", value.cast("double"))],
-        plan=plan,
-        rows_per_chunk=rows_per_chunk,
+        chunks=chunks,
     )
     return numbered.where(F.col(count_name) % F.lit(every) == 0)
 
@@ -42,8 +40,7 @@ def count_batches(
     size: int,
     sum_name: str = "value_sum",
     avg_name: str = "value_avg",
-    plan: ChunkPlan | None = None,
-    rows_per_chunk: int | None = None,
+    chunks: int | None = None,
 ) -> DataFrame:
     """Cut each key's rows, in order, into consecutive groups of ``size`` and
     give ``(*keys, batch_no, count, sum, avg)`` per complete group; the state
@@ -54,7 +51,7 @@ def count_batches(
     groups over all tasks.
     """
     value = F.col(value) if isinstance(value, str) else value
-    numbered = running(df, keys, order, [Agg("_n", "count", F.lit(1))], plan=plan, rows_per_chunk=rows_per_chunk)
+    numbered = running(df, keys, order, [Agg("_n", "count", F.lit(1))], chunks=chunks)
     batches = numbered.withColumn("batch_no", F.floor((F.col("_n") - 1) / F.lit(size)) + 1)
     out = batches.groupBy(*keys, "batch_no").agg(
         F.count(F.lit(1)).alias("count"), F.sum(value.cast("double")).alias(sum_name)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddyflow.operators.durations import micros
-from eddyflow.operators.scan import Agg, ChunkPlan, running
+from eddyflow.operators.scan import Agg, running
 
 
 def event_time(df: DataFrame, ms: str = "event_ms", out: str = "event_ts") -> DataFrame:
@@ -32,13 +32,12 @@ def feed_watermark(
     order: list[str],
     keys: list[str] | None = None,
     out: str = "watermark_ms",
-    plan: ChunkPlan | None = None,
-    rows_per_chunk: int | None = None,
+    chunks: int | None = None,
 ) -> DataFrame:
     """Add the watermark each reading meets: the largest ``ms`` among all
     earlier readings (null for the first).  ``keys`` empty means one
     watermark for the whole feed."""
-    return running(df, list(keys or []), order, [Agg(out, "max", F.col(ms))], exclusive=True, plan=plan, rows_per_chunk=rows_per_chunk)
+    return running(df, list(keys or []), order, [Agg(out, "max", F.col(ms))], exclusive=True, chunks=chunks)
 
 
 def event_windows(df: DataFrame, ms: str, size, slide=None) -> DataFrame:

@@ -5,49 +5,33 @@ window ``partitionBy(key).orderBy(order)``.  That puts every row of a key in
 one task, and a feed where one sensor (or one word, or the single key of an
 unkeyed job) carries a third of the rows would run that third on one core.
 
-``running`` computes the same values as a two-level parallel prefix scan,
-applied only where it is needed:
-
-1. A statistics pass (a partial/final aggregate, one row per key) counts
-   each key's rows and finds the range of its first order column.  Keys with
-   more than ``rows_per_chunk`` rows are *hot*; there are at most
-   ``total_rows / rows_per_chunk`` of them, so their table is small by
-   construction.  When no key is hot the result is one plain window.
-2. A hot key's rows are cut into chunks: equal ranges of the first order
-   column, as many as its row count needs.  Other keys form one chunk.
-3. Inside each ``(key, chunk)`` a window gives the chunk-local running value.
-4. A partial aggregate over the hot keys' rows gives one total per
-   ``(key, chunk)``; a window over that table (about
-   ``total_rows / rows_per_chunk`` rows) gives each chunk the total of all
-   earlier chunks of its key.
-5. The carried totals are joined back on ``(key, chunk)`` and combined with
-   the local values.
+``running`` computes the same values as a parallel prefix scan, in the same
+way at every size:
+
+1. The rows are range-partitioned by key and full order, so every chunk holds
+   about equally many rows: a hot key, a burst within one instant or a single
+   far-off time makes no chunk larger.  The result is checkpointed, which
+   fixes the chunks and spares later steps the work above.
+2. A window inside each ``(key, chunk)`` gives the chunk's own running value.
+3. Keys that reach over several chunks carry the totals of their earlier
+   chunks into the later ones.  As chunks follow the order of the keys, each
+   has at most one key that began before it, so there are fewer carried rows
+   than chunks and they are broadcast.
 
 Sum, count, min and max are associative, so the result equals the plain
-window.  The rows are shuffled once, by ``(key, chunk)``, for the window;
-only the small tables of statistics and carried totals move otherwise.
+window; sums of doubles may differ in their last digits, as they are added up
+by chunk.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Rows per chunk: a (key, chunk) window holds about this many rows (for
-# evenly spread order values), which keeps every window task to seconds.
-# Below it a key's plain window is cheaper than the extra pass that chunking
-# costs (measured: a 2.7M-row unkeyed scan ran faster as one window).
-DEFAULT_ROWS_PER_CHUNK = 1 << 22
-
-# Up to this many hot keys their chunking is a CASE expression in the plan;
-# up to MAX_BROADCAST_HOT_KEYS a broadcast table; beyond, a shuffle join.
-MAX_INLINE_HOT_KEYS = 32
-MAX_BROADCAST_HOT_KEYS = 50_000
+from eddyflow.session import ensure_rdd_checkpoint_dir
 
 CHUNK = "_chunk"
 
@@ -79,89 +63,17 @@ class Agg:
             raise ValueError(f"unsupported running aggregate {self.kind!r}")
 
 
-@dataclass(frozen=True)
-class ChunkPlan:
-    """How the rows of hot keys are cut into chunks.
-
-    ``inline`` lists ``(key values, low, width)`` of a few hot keys; ``table``
-    holds them as a DataFrame when there are many.  No hot key at all means a
-    plain window is enough.
-    """
-
-    keys: tuple[str, ...]
-    order_column: str
-    inline: tuple[tuple[tuple, int, int], ...] = ()
-    table: DataFrame | None = None
-
-    @property
-    def has_hot_keys(self) -> bool:
-        return bool(self.inline) or self.table is not None
-
-
-def ordinal(df: DataFrame, column: str) -> Column:
-    """A long that orders like ``column`` (timestamps as epoch microseconds)."""
-    dtype = df.schema[column].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(column).cast("timestamp"))
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return F.col(column).cast("long")
-    raise TypeError(f"the first order column must be an integer or timestamp, not {dtype}")
+def in_chunks(df: DataFrame, keys: list[str], order: list[str], chunks: int | None = None) -> DataFrame:
+    """``df`` range-partitioned by key and order, with the partition in ``_chunk``.
 
-
-def plan_chunks(
-    df: DataFrame,
-    keys: list[str],
-    order_column: str,
-    rows_per_chunk: int | None = None,
-) -> ChunkPlan:
-    """Find the hot keys and size their chunks (one aggregate pass).
-
-    Only hot keys reach the driver, and there are at most
-    ``rows / rows_per_chunk`` of them; beyond ``MAX_BROADCAST_HOT_KEYS`` they
-    stay a DataFrame.
+    Without ``chunks`` their number follows Spark's shuffle settings: at most
+    ``spark.sql.shuffle.partitions``, fewer where adaptive execution joins
+    small ones.
     """
-    rows_per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
-    x = ordinal(df, order_column)
-    n = F.count(F.lit(1))
-    stats = df.groupBy(*keys).agg(n.alias("_n"), F.min(x).alias("_low"), F.max(x).alias("_high"))
-    chunks = F.ceil(F.col("_n") / F.lit(rows_per_chunk))
-    hot = stats.where(F.col("_n") > F.lit(rows_per_chunk)).select(
-        *keys,
-        F.col("_low"),
-        F.greatest(F.ceil((F.col("_high") - F.col("_low") + 1) / chunks), F.lit(1)).cast("long").alias("_width"),
-    )
-    found = hot.limit(MAX_BROADCAST_HOT_KEYS + 1).collect()
-    if not found:
-        return ChunkPlan(tuple(keys), order_column)
-    if len(found) > MAX_BROADCAST_HOT_KEYS:
-        # Too many to ship: keep them a DataFrame (recomputed, shuffle-joined).
-        return ChunkPlan(tuple(keys), order_column, table=hot)
-    if len(found) <= MAX_INLINE_HOT_KEYS:
-        inline = tuple((tuple(r[k] for k in keys), int(r["_low"]), int(r["_width"])) for r in found)
-        return ChunkPlan(tuple(keys), order_column, inline=inline)
-    table = df.sparkSession.createDataFrame(found, hot.schema)
-    return ChunkPlan(tuple(keys), order_column, table=F.broadcast(table))
-
-
-def _with_chunks(df: DataFrame, plan: ChunkPlan) -> DataFrame:
-    """Add ``_chunk`` (0 for keys that are not hot) and ``_hot``."""
-    x = ordinal(df, plan.order_column)
-    if plan.inline:
-        chunk = None
-        hot = F.lit(False)
-        for values, low, width in plan.inline:
-            match = reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in zip(plan.keys, values)], F.lit(True))
-            idx = F.floor((x - F.lit(low)) / F.lit(width)).cast("long")
-            chunk = F.when(match, idx) if chunk is None else chunk.when(match, idx)
-            hot = hot | match
-        return df.withColumn(CHUNK, chunk.otherwise(F.lit(0).cast("long"))).withColumn("_hot", hot)
-    joined = df.join(plan.table, list(plan.keys), "left")
-    idx = F.floor((x - F.col("_low")) / F.col("_width")).cast("long")
-    return (
-        joined.withColumn(CHUNK, F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(idx))
-        .withColumn("_hot", F.col("_width").isNotNull())
-        .drop("_low", "_width")
-    )
+    by = [*keys, *order]
+    ranged = df.repartitionByRange(chunks, *by) if chunks else df.repartitionByRange(*by)
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    return ranged.withColumn(CHUNK, F.spark_partition_id()).checkpoint()
 
 
 def _combine(kind: str, carried: Column, local: Column) -> Column:
@@ -176,52 +88,56 @@ def _combine(kind: str, carried: Column, local: Column) -> Column:
     return F.greatest(carried, local)
 
 
-def running(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    aggs: list[Agg],
-    *,
-    exclusive: bool = False,
-    plan: ChunkPlan | None = None,
-    rows_per_chunk: int | None = None,
+def running_in_chunks(
+    base: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *, exclusive: bool = False
 ) -> DataFrame:
-    """Add running aggregates over each key's rows in ``order``.
-
-    ``order`` must be unique within a key; its first column (integer or
-    timestamp) drives the chunks.  With ``exclusive`` the current row is left
-    out ("everything strictly before"), which gives watermarks and previous
-    values.  Key columns must not be null.  An empty ``keys`` list runs one
-    scan over the whole input, in parallel across chunks when it is large.
-    ``plan`` reuses a ``plan_chunks`` result for the same keys and order.
-    """
-    if plan is None:
-        plan = plan_chunks(df, keys, order[0], rows_per_chunk)
+    """``running`` over a frame from ``in_chunks`` with the same keys and
+    order; keeps ``_chunk``, so that another scan can follow."""
+    part = [*keys, CHUNK]
     frame_end = -1 if exclusive else Window.currentRow
-    if not plan.has_hot_keys:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-        return df.select("*", *[_LOCAL[a.kind](a.column).over(w).alias(a.name) for a in aggs])
+    within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    local = base.select("*", *[_LOCAL[a.kind](a.column).over(within).alias(f"_local_{a.name}") for a in aggs])
 
-    base = _with_chunks(df, plan)
-    part = [*keys, CHUNK]
-    local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = base.select(
-        "*", *[_LOCAL[a.kind](a.column).over(local_w).alias(f"_local_{a.name}") for a in aggs]
-    )
-    # Totals of the hot keys' chunks: a partial/final aggregation, so each map
-    # task sends one row per (key, chunk) it saw.
-    totals = base.where(F.col("_hot")).groupBy(*part).agg(
-        *[_LOCAL[a.kind](a.column).alias(f"_total_{a.name}") for a in aggs]
-    )
-    carry_w = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    totals = base.groupBy(*part).agg(*[_LOCAL[a.kind](a.column).alias(f"_total_{a.name}") for a in aggs])
+    by_chunk = Window.partitionBy(*keys).orderBy(CHUNK)
+    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
-        *part, *[_MERGE[a.kind](f"_total_{a.name}").over(carry_w).alias(f"_carry_{a.name}") for a in aggs]
+        *[F.col(k).alias(f"_of_{k}") for k in keys],
+        F.col(CHUNK).alias("_into"),
+        F.lag(CHUNK).over(by_chunk).alias("_from"),
+        *[_MERGE[a.kind](f"_total_{a.name}").over(earlier).alias(f"_carry_{a.name}") for a in aggs],
+    ).where(F.col("_from").isNotNull())
+
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    joined = local.join(
+        F.broadcast(carried),  # fewer rows than chunks
+        reduce(lambda a, b: a & b, same, F.col(CHUNK) == F.col("_into")),
+        "left",
     )
-    joined = local.join(carried, part, "left")
     return joined.select(
-        *df.columns,
+        *base.columns,
         *[
             _combine(a.kind, F.col(f"_carry_{a.name}"), F.col(f"_local_{a.name}")).alias(a.name)
             for a in aggs
         ],
     )
+
+
+def running(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    aggs: list[Agg],
+    *,
+    exclusive: bool = False,
+    chunks: int | None = None,
+) -> DataFrame:
+    """Add running aggregates over each key's rows in ``order``.
+
+    ``order`` must be unique within a key.  With ``exclusive`` the current
+    row is left out ("everything strictly before"), which gives watermarks
+    and previous values.  Rows with a null key form one key.  An empty
+    ``keys`` list runs one scan over the whole input.
+    """
+    base = in_chunks(df, keys, order, chunks)
+    return running_in_chunks(base, keys, order, aggs, exclusive=exclusive).drop(CHUNK)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddyflow.operators.durations import interval, micros
-from eddyflow.operators.scan import Agg, ChunkPlan, plan_chunks, running
+from eddyflow.operators.scan import CHUNK, Agg, in_chunks, running_in_chunks
 
 
 def last_by(value: Column | str, *order: str) -> Column:
@@ -95,8 +95,7 @@ def session_ids(
     time: str,
     order: list[str],
     gap,
-    plan: ChunkPlan | None = None,
-    rows_per_chunk: int | None = None,
+    chunks: int | None = None,
 ) -> DataFrame:
     """Add ``session_start``: the first arrival of the row's session.
 
@@ -106,17 +105,16 @@ def session_ids(
     with ``time``), then the latest session opening at or before each row.
     """
     gap_us = micros(gap)
-    if plan is None:
-        plan = plan_chunks(df, keys, order[0], rows_per_chunk)
     t_us = F.unix_micros(F.col(time))
-    prev = running(df, keys, order, [Agg("_prev_us", "max", t_us)], exclusive=True, plan=plan)
+    base = in_chunks(df, keys, order, chunks)
+    prev = running_in_chunks(base, keys, order, [Agg("_prev_us", "max", t_us)], exclusive=True)
     opens = prev.withColumn(
         "_open_us",
         F.when(F.col("_prev_us").isNull() | (t_us - F.col("_prev_us") > F.lit(gap_us)), t_us),
     ).drop("_prev_us")
-    tagged = running(opens, keys, order, [Agg("_session_us", "max", F.col("_open_us"))], plan=plan)
+    tagged = running_in_chunks(opens, keys, order, [Agg("_session_us", "max", F.col("_open_us"))])
     return tagged.withColumn("session_start", F.timestamp_micros(F.col("_session_us"))).drop(
-        "_open_us", "_session_us"
+        "_open_us", "_session_us", CHUNK
     )
 
 
@@ -127,8 +125,7 @@ def session_aggregate(
     order: list[str],
     gap,
     aggs: list[Column],
-    plan: ChunkPlan | None = None,
-    rows_per_chunk: int | None = None,
+    chunks: int | None = None,
 ) -> DataFrame:
     """``(*keys, session_start, session_end, *aggs)`` per session.
 
@@ -136,6 +133,6 @@ def session_aggregate(
     ordinary partial/final one, so a long session of a hot key is combined
     on the map side before its shuffle.
     """
-    tagged = session_ids(df, keys, time, order, gap, plan, rows_per_chunk)
+    tagged = session_ids(df, keys, time, order, gap, chunks)
     end = F.max(time) + F.expr(f"INTERVAL {micros(gap)} MICROSECONDS")
     return tagged.groupBy(*keys, "session_start").agg(end.alias("session_end"), *aggs)

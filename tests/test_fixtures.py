@@ -54,7 +54,7 @@ def test_member_counts_across_lines(spark):
     lines = spark.createDataFrame(
         list(enumerate(["North;Arvel, Bryn, Arvel", "South;Coru", "North;Bryn, Dunmar"])), "line_id long, line string"
     ).withColumn("feed", F.lit("feed-a"))
-    running = groups.member_running_count(lines, rows_per_chunk=2).orderBy("line_id", "pos").collect()
+    running = groups.member_running_count(lines, chunks=2).orderBy("line_id", "pos").collect()
     assert [(r["member"], r["count"]) for r in running] == [
         ("Arvel", 1), ("Bryn", 1), ("Arvel", 2), ("Coru", 1), ("Bryn", 2), ("Dunmar", 1)]
 
@@ -81,7 +81,7 @@ REPORTS = [
 
 def test_population_minimum_and_average(spark):
     lines = spark.createDataFrame(list(enumerate(REPORTS)), "line_id long, line string")
-    mins = population.region_running_min(lines, rows_per_chunk=3).where("region = 'North'").orderBy("line_id").collect()
+    mins = population.region_running_min(lines, chunks=3).where("region = 'North'").orderBy("line_id").collect()
     assert [r["min_population"] for r in mins] == [20500000, 40, 40]
     south = population.region_running_avg(lines).where("region = 'South'").orderBy("line_id").collect()
     assert [r["avg_population"] for r in south] == [3000000.0, 2000000.0]
@@ -129,7 +129,7 @@ def test_sessions(spark):
     arrivals = [0, 1, 2, 3, 6, 7, 8, 9, 12, 13, 14, 15]
     r = sensors.readings(sensor_lines(spark, arrivals))
     got = [(seconds(x["session_start"]), seconds(x["session_end"]), x["sensor_id"], x["temperature_sum"])
-           for x in sensors.session_sum(r, rows_per_chunk=2).orderBy("session_start").collect()]
+           for x in sensors.session_sum(r, chunks=2).orderBy("session_start").collect()]
     assert got == [(0, 5, 3, 46.0), (6, 11, 7, 62.0), (12, 17, 11, 78.0)]
 
 
@@ -144,7 +144,7 @@ def test_session_gap_boundary(spark):
 def test_count_trigger_and_count_batches(spark):
     r = sensors.readings(sensor_lines(spark))
     assert [(x["reading_count"], x["sensor_id"], x["temperature_sum"]) for x in
-            sensors.count_trigger_sum(r, rows_per_chunk=4).orderBy("reading_count").collect()] == [(5, 4, 60.0), (10, 9, 145.0)]
+            sensors.count_trigger_sum(r, chunks=4).orderBy("reading_count").collect()] == [(5, 4, 60.0), (10, 9, 145.0)]
     keyed = r.withColumn("sensor_id", F.lit(0))
     assert [(x["sensor_id"], x["count"], x["temperature_sum"], x["temperature_avg"]) for x in
             sensors.sensor_count_batches(keyed).collect()] == [(0, 10, 145.0, 14.5)]
@@ -208,7 +208,7 @@ VERSE = ["The kettle sings; the kettle stops.", "A cat, a chair, and no more son
 
 def test_word_counts_over_lines(spark):
     lines = text_frame(spark, VERSE)
-    running = text.word_count(lines, rows_per_chunk=6)
+    running = text.word_count(lines, chunks=6)
     assert running.count() == 20
     final = {r["token"]: r["count"] for r in text.word_count_final(lines).collect()}
     assert final == {"the": 3, "kettle": 2, "sings": 2, "a": 2, "cat": 2, "no": 2, "more": 2,

@@ -1,4 +1,4 @@
-"""Scan-based jobs with tiny chunks, so every key takes the hot-key path."""
+"""Scan-based jobs over many chunks, so that keys carry values from one to the next."""
 
 import os
 
@@ -10,7 +10,7 @@ from eddyflow.sources.tables import read_table
 from conftest import duck
 from helpers import same_rows
 
-CHUNK = 37
+CHUNKS = 9
 
 
 def sensor_lines(spark, folder):
@@ -18,20 +18,20 @@ def sensor_lines(spark, folder):
 
 
 CASES = [
-    ("SENSOR_RUNNING_AVG", lambda s, f: sensors.sensor_running_avg(sensors.readings(sensor_lines(s, f)), rows_per_chunk=CHUNK)),
-    ("SENSOR_RUNNING_MIN", lambda s, f: sensors.sensor_running_min(sensors.readings(sensor_lines(s, f)), rows_per_chunk=CHUNK)),
-    ("COUNT_TRIGGER_SUM", lambda s, f: sensors.count_trigger_sum(sensors.readings(sensor_lines(s, f)), rows_per_chunk=CHUNK)),
-    ("KEYED_COUNT_TRIGGER_SUM", lambda s, f: sensors.keyed_count_trigger_sum(sensors.readings(sensor_lines(s, f)), rows_per_chunk=CHUNK)),
-    ("SENSOR_COUNT_BATCHES", lambda s, f: sensors.sensor_count_batches(sensors.readings(sensor_lines(s, f)), rows_per_chunk=CHUNK)),
-    ("SESSION_SUM", lambda s, f: sensors.session_sum(sensors.readings(sensor_lines(s, f)), rows_per_chunk=CHUNK)),
-    ("SENSOR_SESSION_SUM", lambda s, f: sensors.sensor_session_sum(sensors.readings(sensor_lines(s, f)), rows_per_chunk=CHUNK)),
-    ("TUMBLING_EVENT_SUM", lambda s, f: sensors.tumbling_event_sum(sensor_lines(s, f), rows_per_chunk=CHUNK)),
-    ("SLIDING_EVENT_SUM", lambda s, f: sensors.sliding_event_sum(sensor_lines(s, f), rows_per_chunk=CHUNK)),
-    ("LATE_READINGS", lambda s, f: sensors.late_readings(sensor_lines(s, f), rows_per_chunk=CHUNK)),
-    ("WORD_COUNT", lambda s, f: text.word_count(read_table(s, f, "text_lines"), rows_per_chunk=CHUNK)),
-    ("MEMBER_RUNNING_COUNT", lambda s, f: groups.member_running_count(read_table(s, f, "group_lines"), rows_per_chunk=5)),
-    ("REGION_RUNNING_MIN_POPULATION", lambda s, f: population.region_running_min(read_table(s, f, "population_lines"), rows_per_chunk=3)),
-    ("REGION_RUNNING_AVG_POPULATION", lambda s, f: population.region_running_avg(read_table(s, f, "population_lines"), rows_per_chunk=3)),
+    ("SENSOR_RUNNING_AVG", lambda s, f: sensors.sensor_running_avg(sensors.readings(sensor_lines(s, f)), chunks=CHUNKS)),
+    ("SENSOR_RUNNING_MIN", lambda s, f: sensors.sensor_running_min(sensors.readings(sensor_lines(s, f)), chunks=CHUNKS)),
+    ("COUNT_TRIGGER_SUM", lambda s, f: sensors.count_trigger_sum(sensors.readings(sensor_lines(s, f)), chunks=CHUNKS)),
+    ("KEYED_COUNT_TRIGGER_SUM", lambda s, f: sensors.keyed_count_trigger_sum(sensors.readings(sensor_lines(s, f)), chunks=CHUNKS)),
+    ("SENSOR_COUNT_BATCHES", lambda s, f: sensors.sensor_count_batches(sensors.readings(sensor_lines(s, f)), chunks=CHUNKS)),
+    ("SESSION_SUM", lambda s, f: sensors.session_sum(sensors.readings(sensor_lines(s, f)), chunks=CHUNKS)),
+    ("SENSOR_SESSION_SUM", lambda s, f: sensors.sensor_session_sum(sensors.readings(sensor_lines(s, f)), chunks=CHUNKS)),
+    ("TUMBLING_EVENT_SUM", lambda s, f: sensors.tumbling_event_sum(sensor_lines(s, f), chunks=CHUNKS)),
+    ("SLIDING_EVENT_SUM", lambda s, f: sensors.sliding_event_sum(sensor_lines(s, f), chunks=CHUNKS)),
+    ("LATE_READINGS", lambda s, f: sensors.late_readings(sensor_lines(s, f), chunks=CHUNKS)),
+    ("WORD_COUNT", lambda s, f: text.word_count(read_table(s, f, "text_lines"), chunks=CHUNKS)),
+    ("MEMBER_RUNNING_COUNT", lambda s, f: groups.member_running_count(read_table(s, f, "group_lines"), chunks=5)),
+    ("REGION_RUNNING_MIN_POPULATION", lambda s, f: population.region_running_min(read_table(s, f, "population_lines"), chunks=3)),
+    ("REGION_RUNNING_AVG_POPULATION", lambda s, f: population.region_running_avg(read_table(s, f, "population_lines"), chunks=3)),
 ]
 
 MODULE_OF = {

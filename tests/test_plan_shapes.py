@@ -31,17 +31,9 @@ def test_parsing_needs_no_shuffle(spark, small):
     assert "Generate" in plan
 
 
-def test_cold_keys_shuffle_the_rows_once(spark, small):
-    # No sensor of the smallest feed is hot, so the running average is one window.
+def test_running_values_read_chunks_and_not_the_feed(spark, small):
     plan = plan_text(sensors.sensor_running_avg_query(spark, small))
-    assert plan.count("Exchange (") == 1
-    assert "Window" in plan
-
-
-def test_hot_keys_shuffle_the_rows_once_plus_small_tables(spark, small):
-    r = sensors.readings(sensors.feed(spark, small))
-    plan = plan_text(sensors.sensor_running_avg(r, rows_per_chunk=50))
-    # The rows are exchanged once for the (key, chunk) window; the chunk
-    # totals are aggregated on the map side before their own exchange.
-    assert "Window" in plan and "HashAggregate" in plan
-    assert "partial_" in plan
+    # The parsed rows come from the checkpoint; chunk totals are combined
+    # before their exchange, and only carried totals are broadcast.
+    assert "Scan parquet" not in plan
+    assert "Window" in plan and "partial_" in plan and "BroadcastHashJoin" in plan

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eddyflow.operators.scan import Agg, plan_chunks, running
+from eddyflow.operators.scan import CHUNK, Agg, in_chunks, running
 
 from helpers import same_rows
 
@@ -32,17 +32,17 @@ def frame(spark, n, hot_share, seed):
 @pytest.mark.parametrize("kind", ["sum", "count", "min", "max"])
 @pytest.mark.parametrize("exclusive", [False, True])
 def test_running_matches_window_with_hot_key(spark, kind, exclusive):
-    # One key carries a third of the rows; tiny chunks force many carries.
+    # One key carries a third of the rows; many chunks force many carries.
     df = frame(spark, 600, 1 / 3, 1)
     order = ["t", "seq"]
-    got = running(df, ["k"], order, [Agg("out", kind, F.col("v"))], exclusive=exclusive, rows_per_chunk=17)
+    got = running(df, ["k"], order, [Agg("out", kind, F.col("v"))], exclusive=exclusive, chunks=35)
     exp = brute(df, ["k"], order, kind, F.col("v"), exclusive)
     same_rows(got.toPandas(), exp.toPandas())
 
 
 def test_unkeyed_running_matches_window(spark):
     df = frame(spark, 500, 0.0, 2)
-    got = running(df, [], ["seq"], [Agg("out", "sum", F.col("v"))], rows_per_chunk=13)
+    got = running(df, [], ["seq"], [Agg("out", "sum", F.col("v"))], chunks=38)
     same_rows(got.toPandas(), brute(df, [], ["seq"], "sum", F.col("v"), False).toPandas())
 
 
@@ -51,18 +51,17 @@ def test_timestamp_order_and_empty_input(spark):
         [(1, "2026-03-02 00:00:01", 1, 1.0), (2, "2026-03-02 00:00:01", 1, 2.0), (3, "2026-03-02 00:00:09", 1, 4.0)],
         "seq long, ts string, k int, v double",
     ).withColumn("ts", F.to_timestamp("ts"))
-    got = running(df, ["k"], ["ts", "seq"], [Agg("out", "sum", F.col("v"))], rows_per_chunk=1)
+    got = running(df, ["k"], ["ts", "seq"], [Agg("out", "sum", F.col("v"))], chunks=3)
     assert sorted(r["out"] for r in got.collect()) == [1.0, 3.0, 7.0]
     empty = df.where(F.lit(False))
     assert running(empty, ["k"], ["ts", "seq"], [Agg("out", "sum", F.col("v"))]).count() == 0
-    assert not plan_chunks(empty, ["k"], "ts").has_hot_keys
 
 
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(-5, 5)), min_size=1, max_size=40), st.integers(1, 9))
-def test_running_count_independent_of_chunk_size(spark, pairs, chunk):
+def test_running_count_independent_of_chunks(spark, pairs, chunk):
     df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(pairs)], "seq long, k int, v int")
-    got = running(df, ["k"], ["seq"], [Agg("n", "count", F.lit(1)), Agg("s", "sum", F.col("v"))], rows_per_chunk=chunk)
+    got = running(df, ["k"], ["seq"], [Agg("n", "count", F.lit(1)), Agg("s", "sum", F.col("v"))], chunks=chunk)
     expected = {}
     counts, sums = {}, {}
     for i, (k, v) in enumerate(pairs):
@@ -72,26 +71,27 @@ def test_running_count_independent_of_chunk_size(spark, pairs, chunk):
     assert {r["seq"]: (r["n"], r["s"]) for r in got.collect()} == expected
 
 
-@pytest.mark.parametrize("broadcast_limit", [50_000, 10])
-def test_many_hot_keys_use_a_table_of_chunks(spark, monkeypatch, broadcast_limit):
-    # 60 keys with ~20 rows each; chunks of 4 rows make every key hot, more
-    # than fit in an inline expression (and, with the low limit, more than
-    # are broadcast).
-    import eddyflow.operators.scan as scan
-
-    monkeypatch.setattr(scan, "MAX_BROADCAST_HOT_KEYS", broadcast_limit)
-    rng = random.Random(5)
-    rows = [(i, rng.randint(0, 500), i % 60, float(rng.randint(-9, 9))) for i in range(1200)]
-    df = spark.createDataFrame(rows, "seq long, t long, k int, v double")
-    plan = plan_chunks(df, ["k"], "t", 4)
-    assert plan.table is not None and not plan.inline
-    got = running(df, ["k"], ["t", "seq"], [Agg("out", "sum", F.col("v"))], plan=plan)
-    same_rows(got.toPandas(), brute(df, ["k"], ["t", "seq"], "sum", F.col("v"), False).toPandas())
-
-
-def test_cold_keys_take_the_plain_window(spark):
-    df = frame(spark, 200, 0.0, 3)
-    plan = plan_chunks(df, ["k"], "t", 10_000)
-    assert not plan.has_hot_keys
-    got = running(df, ["k"], ["t", "seq"], [Agg("out", "min", F.col("v"))], plan=plan)
-    same_rows(got.toPandas(), brute(df, ["k"], ["t", "seq"], "min", F.col("v"), False).toPandas())
+def largest_chunk(df, keys, order, chunks):
+    sizes = in_chunks(df, keys, order, chunks).groupBy(CHUNK).count().toPandas()["count"]
+    assert sizes.sum() == df.count()
+    return sizes.max()
+
+
+@pytest.mark.parametrize("far", [-(2**62), 2**62])
+def test_one_far_off_time_makes_no_chunk_larger(spark, far):
+    df = spark.range(20_000).select(F.col("id").alias("seq"), F.when(F.col("id") == 5, far).otherwise(F.col("id")).alias("t"))
+    assert largest_chunk(df, [], ["t", "seq"], 20) < 3_000
+
+
+def test_a_burst_at_one_instant_is_split(spark):
+    df = spark.range(20_000).select(F.col("id").alias("seq"), F.lit(7).alias("k"), F.lit(1_000).alias("t"))
+    assert largest_chunk(df, ["k"], ["t", "seq"], 20) < 3_000
+    got = running(df, ["k"], ["t", "seq"], [Agg("n", "count", F.lit(1))], chunks=20)
+    assert got.where(F.col("n") != F.col("seq") + 1).count() == 0
+
+
+def test_null_keys_are_one_key(spark):
+    rows = [(i, None if i % 2 else 1, float(i)) for i in range(40)]
+    df = spark.createDataFrame(rows, "seq long, k int, v double")
+    got = running(df, ["k"], ["seq"], [Agg("out", "sum", F.col("v"))], chunks=9)
+    same_rows(got.toPandas(), brute(df, ["k"], ["seq"], "sum", F.col("v"), False).toPandas())
