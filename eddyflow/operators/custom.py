@@ -6,8 +6,9 @@
 * ``user_process_window``: a function that sees all rows of one key and window.
 
 Python runs inside tasks on Arrow batches (``mapInPandas`` and
-``applyInPandas``); Spark partitions and shuffles the work.  Prefer a built-in
-expression whenever one exists: these are the slow path.
+``applyInPandas``); Spark partitions and shuffles the work.  Functions get and
+return times in UTC.  Prefer a built-in expression whenever one exists: these
+are the slow path.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eddyflow.functions.utc import from_utc, time_columns, utc_times
 from eddyflow.operators.windows import assign_windows
 
 
@@ -69,6 +71,15 @@ def _cut_groups(pdf: pd.DataFrame, group_cols: list[str]) -> Iterator[tuple[tupl
         yield tuple(k[a] for k in key_arrays), GroupRows(columns, a, b)
 
 
+def _map_in_utc(df: DataFrame, run: Callable, schema: T.StructType) -> DataFrame:
+    times = time_columns(schema)
+
+    def mapped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (from_utc(frame, times) for frame in run(batches))
+
+    return utc_times(df).mapInPandas(mapped, schema)
+
+
 def stream_groups(
     df: DataFrame,
     group_cols: list[str],
@@ -112,7 +123,7 @@ def stream_groups(
                 yield pd.DataFrame.from_records(rows, columns=names)
 
     ordered = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *(order or []))
-    return ordered.mapInPandas(run, schema)
+    return _map_in_utc(ordered, run, schema)
 
 
 def user_flat_map(
@@ -139,7 +150,7 @@ def user_flat_map(
                     rows.append(prefix + tuple(out))
             yield pd.DataFrame.from_records(rows, columns=names)
 
-    return df.select(*keep, column).mapInPandas(run, schema)
+    return _map_in_utc(df.select(*keep, column), run, schema)
 
 
 def user_fold(
@@ -183,7 +194,7 @@ def user_fold(
             yield pd.DataFrame.from_records(rows, columns=names)
 
     ordered = df.select(*cols).repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.mapInPandas(run, schema)
+    return _map_in_utc(ordered, run, schema)
 
 
 @dataclass
@@ -250,7 +261,7 @@ def user_aggregate(
             total = acc.merge(total, rec)
         return [tuple(key) + tuple(acc.result(total))]
 
-    partial = df.mapInPandas(partials, partial_schema)
+    partial = _map_in_utc(df, partials, partial_schema)
     return stream_groups(partial, keys, merge, out_schema)
 
 

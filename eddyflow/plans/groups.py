@@ -45,7 +45,7 @@ def group_member_explode_query(spark: SparkSession, folder: str) -> DataFrame:
 def run_group_member_explode(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Job: read a list file one record per line, write each member as a line."""
     members = member_explode(text_scan(spark, input_path))
-    write_lines(members.orderBy("line_id", "pos"), F.col("member"), output_path)
+    write_lines(members, F.col("member"), output_path)
 
 
 def member_running_count(lines: DataFrame, **kw) -> DataFrame:

@@ -45,7 +45,7 @@ def long_word_filter_query(spark: SparkSession, folder: str) -> DataFrame:
 def run_long_word_filter(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Job: keep the long records of text files, one per output line."""
     out = long_word_filter(text_scan(spark, input_path))
-    write_lines(out.orderBy("line_id"), F.col("word"), output_path)
+    write_lines(out, F.col("word"), output_path)
 
 
 def long_word_upper(lines: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def long_word_upper_query(spark: SparkSession, folder: str) -> DataFrame:
 def run_long_word_upper(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Job: long records of text files, long ones upper-cased, one per line."""
     out = long_word_upper(text_scan(spark, input_path))
-    write_lines(out.orderBy("line_id"), F.col("word"), output_path)
+    write_lines(out, F.col("word"), output_path)
 
 
 # Tokens and counts ---------------------------------------------------------------

@@ -21,9 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eddyflow.functions.utc import from_utc, time_columns, utc_times
+from eddyflow.streaming.sinks import batch_folder, write_batch_parquet
+
 
 def sorted_rows(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = [b for b in batches if len(b)]
@@ -119,9 +121,16 @@ def count_trigger_processor(id_col: str, value: str, order: list[str], every: in
 def apply_with_state(
     df: DataFrame, key: str, fn, out_schema: str, state_schema: str
 ) -> DataFrame:
-    """``groupBy(key).applyInPandasWithState`` in append mode, without timeouts."""
-    return df.groupBy(key).applyInPandasWithState(
-        fn, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    """``groupBy(key).applyInPandasWithState`` in append mode, without timeouts.
+
+    ``fn`` gets and returns times in UTC."""
+    times = time_columns(df.sparkSession.createDataFrame([], out_schema).schema)
+
+    def in_utc(key_values: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        return (from_utc(frame, times) for frame in fn(key_values, batches, state))
+
+    return utc_times(df).groupBy(key).applyInPandasWithState(
+        in_utc, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -130,7 +139,7 @@ class CarriedState:
     the next, kept as one row per batch id under ``path`` (inside the query's
     checkpoint folder).
 
-    ``before(batch_id)`` returns the values left by the latest earlier batch
+    ``before(batch_id)`` returns the values left by the batch before
     (``zero`` at the start); ``save(batch_id, values)`` records this batch's.
     A replayed batch reads the same earlier state and replaces only its own
     row, so the job stays exactly-once.
@@ -138,23 +147,11 @@ class CarriedState:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, zero: tuple):
         self.spark, self.path, self.schema, self.zero = spark, path, schema, zero
-        self.names = [f.name for f in spark.createDataFrame([], schema).schema.fields]
 
     def before(self, batch_id: int) -> tuple:
-        try:
-            states = self.spark.read.parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return self.zero
-            raise
-        last = (
-            states.where(F.col("batch_id") < batch_id)
-            .orderBy(F.col("batch_id").desc())
-            .select(*self.names)
-            .first()
-        )
-        return tuple(last) if last else self.zero
+        if batch_id == 0:
+            return self.zero
+        return tuple(self.spark.read.schema(self.schema).parquet(batch_folder(self.path, batch_id - 1)).first())
 
     def save(self, batch_id: int, values: tuple) -> None:
-        row = self.spark.createDataFrame([values], self.schema)
-        row.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        write_batch_parquet(self.spark.createDataFrame([values], self.schema), self.path, batch_id)

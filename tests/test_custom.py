@@ -3,7 +3,14 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from eddyflow.operators.custom import Accumulator, stream_groups, user_aggregate, user_flat_map, user_fold
+from eddyflow.operators.custom import (
+    Accumulator,
+    stream_groups,
+    user_aggregate,
+    user_flat_map,
+    user_fold,
+    user_process_window,
+)
 from eddyflow.plans import sensors, text
 from eddyflow.sources.tables import read_table
 
@@ -68,8 +75,19 @@ def test_stream_groups_holds_groups_across_batches(spark):
 def test_user_process_window_equals_builtin(spark, small):
     lines = read_table(spark, small, "sensor_feed")
     r = sensors.readings(lines).select("sensor_id", "arrival_ts", "temperature")
-    from eddyflow.operators.custom import user_process_window
-
     got = user_process_window(r, ["sensor_id"], "arrival_ts", "5 seconds", sensors.window_stats_function,
                               sensors.WINDOW_STATS_SCHEMA)
     same_rows(got.toPandas(), sensors.sensor_window_stats(sensors.readings(lines)).toPandas())
+
+
+def test_windows_stay_apart_when_clocks_go_back(spark):
+    """In New York, 01:30 came twice on 2026-11-01."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = spark.sql("SELECT 1 AS sensor_id, timestamp_seconds(1793511000 + 3600 * id) AS arrival_ts, 2.0D AS temperature FROM range(2)")
+        got = user_process_window(r, ["sensor_id"], "arrival_ts", "5 seconds", sensors.window_stats_function, sensors.WINDOW_STATS_SCHEMA)
+        seconds = sorted((x.s, x["count"]) for x in got.selectExpr("unix_seconds(window_start) AS s", "count").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seconds == [(1793511000, 1), (1793514600, 1)]

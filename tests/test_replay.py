@@ -6,7 +6,7 @@ import pytest
 from conftest import duck
 from helpers import same_rows, spark_rows
 
-from eddyflow.plans import people_regions, rolling_streams, sensors, streams, strict_load
+from eddyflow.plans import closing_streams, people_regions, rolling_streams, sensors, streams, strict_load
 from eddyflow.streaming.replay import replayed
 
 QUERIES = [
@@ -19,6 +19,11 @@ QUERIES = [
     (people_regions, "people_per_region"),
     (streams, "tumbling_arrival_stream"),
     (streams, "sensor_session_stream"),
+    (closing_streams, "resend_free_readings"),
+    (closing_streams, "user_process_window_stream"),
+    (closing_streams, "user_window_aggregate_stream"),
+    (closing_streams, "event_window_exact_stream"),
+    (closing_streams, "arrival_window_late_rule"),
 ]
 
 
