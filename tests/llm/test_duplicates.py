@@ -142,15 +142,29 @@ def test_repeated_passages_are_caught_wherever_they_stand(spark):
     texts = dict(rows)
     for r in found:
         assert r["doc_id"] - 1 in r["kept_in"]
-        passage = texts[r["doc_id"]].encode()[r["start"] :][: r["length"]].decode().split()
-        # A chunk of a word or two beside the passage may be in a third document by chance.
-        assert len(set(passage) - set(texts[r["doc_id"] - 1].split())) <= 3
+        assert texts[r["doc_id"]].encode()[r["start"] :][: r["length"]].decode().strip() in texts[r["doc_id"] - 1]
     rest = {r["doc_id"]: r["text"] for r in repeats.drop_repeated_passages(table).collect()}
     assert rest.keys() == texts.keys()
     for r in found:
         assert len(rest[r["doc_id"]]) == len(texts[r["doc_id"]]) - r["length"]
 
 
+def test_pieces_from_several_documents_are_no_passage(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(3, 9))) for _ in range(12)]
+    texts = [[rng.choice(words) for _ in range(200)] for _ in range(300)]
+    runs = Counter(run for t in texts for run in {tuple(t[i : i + 12]) for i in range(len(t) - 11)})
+    assert max(runs.values()) == 1
+    texts.append([*texts[3][20:80], *texts[5][100:150]])
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = repeats.repeated_passages(table).collect()
+    assert {(r["doc_id"], *r["kept_in"]) for r in found} == {(300, 3), (300, 5)}
+    for r in found:
+        passage = " ".join(texts[300])[r["start"] :][: r["length"]].strip()
+        assert passage in " ".join(texts[r["kept_in"][0]]) and len(passage.split()) == r["n_words"] >= 12
+    assert sum(r["n_words"] for r in found) >= 70
+
+
 def test_repeats_in_odd_rows(odd):
     found = repeats.repeated_passages(odd).collect()
     assert found == []
