@@ -165,6 +165,23 @@ def test_pieces_from_several_documents_are_no_passage(spark):
     assert sum(r["n_words"] for r in found) >= 70
 
 
+def test_passages_of_repeated_rows_and_shared_ids(spark):
+    rng = random.Random(8)
+    some = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(n))
+    passages = [some(60) for _ in range(20)]
+    rows = [(i, f"{some(9)} {p} {some(9)}") for i, p in enumerate(passages)]
+    rows += [(100 + i, f"{some(30)} {p} {some(9)}") for i, p in enumerate(passages)]
+    found = [
+        sorted(tuple(r) for r in repeats.repeated_passages(spark.createDataFrame(x, "doc_id long, text string")).collect())
+        for x in (rows, rows * 2)
+    ]
+    assert found[0] == found[1] and {r[0] for r in found[0]} == set(range(100, 120))
+    other = some(80)
+    table = spark.createDataFrame([*rows, (100, other)], "doc_id long, text string")
+    rest = [r["text"] for r in repeats.drop_repeated_passages(table).filter("doc_id = 100").collect()]
+    assert other in rest and len(rest) == 2 and not any(passages[0] in x for x in rest)
+
+
 def test_repeats_in_odd_rows(odd):
     found = repeats.repeated_passages(odd).collect()
     assert found == []
