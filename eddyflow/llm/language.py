@@ -153,6 +153,7 @@ def training_windows(labelled: DataFrame, rows_per_language: int) -> tuple[list[
     ``rows_per_language`` documents of each language are drawn by a hash, and up to eight
     pieces from all over each of them.
     """
+    labelled = labelled.filter(F.char_length("text") > 0)
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     names = sorted(counts)
     if not names:
@@ -165,12 +166,13 @@ def training_windows(labelled: DataFrame, rows_per_language: int) -> tuple[list[
     pieces = F.transform(starts, lambda at: F.substring("text", at + 1, F.lit(WINDOW)))
     rows = (
         labelled.join(F.broadcast(shares), "lang")  # one row per language
-        .filter(drawn & (F.char_length("text") > 0))
+        .filter(drawn)
         .select("lang", "doc_id", F.posexplode(pieces).alias("nth", "piece"))
         .limit(16 * rows_per_language * len(names))
         .toPandas()
         .sort_values(["lang", "doc_id", "nth"])
     )
+    names = sorted(set(rows["lang"]))  # a language of which nothing was drawn can't be learned
     return rows["piece"].tolist(), rows["lang"].map(names.index).to_numpy(), names
 
 

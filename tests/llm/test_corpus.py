@@ -135,6 +135,13 @@ def test_held_out_documents_get_their_language(spark):
     assert sum(got[i][0] == lang for i, lang in unseen) >= 0.98 * len(unseen)
 
 
+def test_languages_with_empty_texts_only_are_not_learned(spark):
+    rows = [(1, "", "aa"), (2, "ka ri mo", "xx"), (3, "", "mm"), (4, "sch ein ung", "yy")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(table, F.lit(True)).collect()}
+    assert got == {1: "und", 2: "xx", 3: "und", 4: "yy"}
+
+
 def test_probabilities_of_all_words_add_up_to_one(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choice("a b c d e f gg hh".split()) for _ in range(rng.randint(0, 9))) for _ in range(60)]
