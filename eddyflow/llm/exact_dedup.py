@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddyflow.llm.tables import column_of, kept, read_documents
+from eddyflow.llm.tables import column_of, kept, keyed, read_documents, without_keys
 
 #: Frequent digests asked of the sketch, and counters it may hold.
 SKETCHED, COUNTERS = 1024, 16384
@@ -69,27 +69,17 @@ def exact_duplicates(
 def drop_exact_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``documents``, with one document of each group of equal texts, all columns unchanged.
+    """``documents``, with one row of each group of equal texts, all columns unchanged.
 
-    Copies of frequent texts go while the table is read; the other copies go by a
-    join on their digests.
+    The largest id stays, a null one only if there is no other.  Of rows that share it, one stays.
     """
-    groups, frequent = exact_duplicates(documents, id_column, text_column)
-    rare_copies = kept(
-        groups.filter(~F.col("kept"))
-        .join(F.broadcast(frequent), "digest", "left_anti")
-        .select("digest", "doc_id"),
-        "rare_copies",
+    rows, key = keyed(documents, "rows_to_compare")
+    names = rows.select(
+        F.struct(column_of(rows, id_column).alias("doc_id"), rows[key].alias("key")).alias("doc_id"),
+        column_of(rows, text_column).alias("text"),
     )
-    rows = documents.select(
-        F.struct("*").alias("row"),
-        column_of(documents, id_column).alias("doc_id"),
-        text_digest(column_of(documents, text_column)).alias("digest"),
-    )
-    stays = F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    rows = rows.join(F.broadcast(frequent), "digest", "left").filter(stays)
-    same = (rows["digest"] == rare_copies["digest"]) & rows["doc_id"].eqNullSafe(rare_copies["doc_id"])
-    return rows.join(rare_copies, same, "left_anti").select("row.*")
+    groups, _ = exact_duplicates(names)
+    return without_keys(rows, groups.filter(~F.col("kept")).select("doc_id.key"), key, "exact_copies")
 
 
 def exact_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyflow.llm.tables import column_of, read_documents, without_ids
+from eddyflow.llm.tables import column_of, keyed, read_documents, without_keys
 from eddyflow.llm.words import texts_in_slices
 
 WINDOW = 128
@@ -217,16 +217,16 @@ def identify_languages(
     return rows.mapInArrow(judged, "doc_id long, lang_pred string, score double")
 
 
-def drop_unidentified(
-    documents: DataFrame, min_score: float = 0.3, id_column: str = "doc_id", **options
-) -> DataFrame:
+def drop_unidentified(documents: DataFrame, min_score: float = 0.3, **options) -> DataFrame:
     """``documents`` without those that have no letter or no language with ``min_score``.
 
     The network learns from all rows with a known language.  All columns stay as they are.
+    Each row is judged by its own text, also where ids are null or repeated.
     """
-    judged = identify_languages(documents, F.lit(True), id_column=id_column, **options)
+    rows, key = keyed(documents, "rows_to_identify")
+    judged = identify_languages(rows, F.lit(True), **options | {"id_column": key})
     unidentified = judged.filter((F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score))
-    return without_ids(documents, unidentified.select("doc_id"), id_column, "unidentified")
+    return without_keys(rows, unidentified.select("doc_id"), key, "unidentified")
 
 
 def held_out(doc_id: Column, folds: int) -> Column:

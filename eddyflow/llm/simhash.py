@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyflow.llm.components import components
-from eddyflow.llm.tables import column_of, kept, read_documents, without_ids
+from eddyflow.llm.tables import column_of, kept, keyed, read_documents, without_keys
 
 SEGMENTS, SEGMENT_BITS = 4, 16
 MOST_BITS = 3
@@ -113,13 +113,18 @@ def near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, words: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``documents`` with the smallest id of each component only, all columns unchanged.
+    """``documents`` with one row of each component, all columns unchanged.
 
-    Rows with a null id stay, as nothing tells them apart.
+    The smallest id stays, a null one only if there is no other.  Of rows that share it, one stays.
     """
-    groups = near_duplicates(documents, words, id_column, text_column)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return without_ids(documents, copies, id_column, "near_copies")
+    rows, key = keyed(documents, "rows_to_compare")
+    groups = near_duplicates(rows, words, key, text_column).select(F.col("doc_id").alias("key"), "component_id")
+    doc_id = column_of(rows, id_column).cast("long")
+    ids = rows.select(rows[key].alias("key"), doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"))
+    groups = kept(groups.join(ids, "key"), "near_groups")
+    stay = groups.groupBy("component_id").agg(F.min(F.struct("unnamed", "doc_id", "key")).alias("first"))
+    copies = groups.select("key").join(stay.select("first.key"), "key", "left_anti")
+    return without_keys(rows, copies, key, "near_copies")
 
 
 def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,14 +28,26 @@ def kept(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def without_ids(documents: DataFrame, ids: DataFrame, id_column: str, name: str) -> DataFrame:
-    """``documents`` but for those whose id is in the only column of ``ids``.
+def keyed(documents: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``documents`` with a number that no two rows share, and that column's name.
 
-    Rows with a null id stay.  The ids are written first, so that Spark sees whether they
-    are few enough to spare the documents a shuffle.
+    Ids may be null or repeated; these keys tell all rows apart.  The rows are written with
+    them, as Spark could number them differently when it reads the documents again.
     """
-    gone = kept(ids.toDF("gone_id").distinct(), name)
-    return documents.join(gone, column_of(documents, id_column) == gone["gone_id"], "left_anti")
+    key = "row_key"
+    while key in map(str.lower, documents.columns):
+        key += "_"
+    return kept(documents.withColumn(key, F.monotonically_increasing_id()), name), key
+
+
+def without_keys(rows: DataFrame, gone: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` but for those whose key is in the only column of ``gone``, and without the key.
+
+    The keys are written first, so that Spark sees whether they are few enough to spare the
+    rows a shuffle.
+    """
+    gone = kept(gone.toDF("gone_key"), name)
+    return rows.join(gone, rows[key] == gone["gone_key"], "left_anti").drop(key)
 
 
 def lower_ascii(text):

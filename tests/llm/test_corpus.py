@@ -142,6 +142,12 @@ def test_languages_with_empty_texts_only_are_not_learned(spark):
     assert got == {1: "und", 2: "xx", 3: "und", 4: "yy"}
 
 
+def test_each_row_is_identified_by_its_own_text(spark):
+    rows = [(1, "ka ri mo", "xx"), (1, "12 % 34", None), (None, "56 78", None), (None, "ri ka", "xx")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["text"] for r in language.drop_unidentified(table).collect()} == {"ka ri mo", "ri ka"}
+
+
 def test_probabilities_of_all_words_add_up_to_one(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choice("a b c d e f gg hh".split()) for _ in range(rng.randint(0, 9))) for _ in range(60)]

@@ -52,6 +52,15 @@ def test_dropping_copies_keeps_odd_columns(odd):
     assert {r["text"] or "" for r in kept.collect()} == {t or "" for _, t in ODD}
 
 
+def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
+    texts = {i: " ".join(f"w{i * 100 + j}" for j in range(60)) for i in range(4)}
+    rows = [(1, texts[0])] * 3 + [(None, texts[1])] * 2 + [(5, texts[2]), (5, texts[3]), (None, texts[3])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted(map(str, [(1, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3])]))
+    for drop in (exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates):
+        assert sorted(str(tuple(r)) for r in drop(table).collect()) == expected
+
+
 def lines_kept(texts, least):
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\f\r"))
