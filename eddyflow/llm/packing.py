@@ -81,7 +81,9 @@ class WordIds:
     """Token ids of texts, as little-endian 32-bit numbers.
 
     The tokenizer never looks across blanks and takes capitals as small letters, so a text's
-    ids are those of its words in lower case.  Each is tokenized once as long as it is kept.
+    ids are those of its words in lower case.  Only its special tokens, which start with ``<|``,
+    are matched as they are written, so words with that keep their case.  Each word is
+    tokenized once as long as it is kept.
     """
 
     def __init__(self, tokenizer_file: str, kept_words: int = KEPT_WORDS):
@@ -92,6 +94,8 @@ class WordIds:
 
     def of(self, text: str) -> bytes:
         words = text.encode().lower().split()
+        if "<|" in text:
+            words = [x if b"<|" in x else x.lower() for x in text.encode().split()]
         new = [x for x in set(words) if x not in self.ids]
         if new:
             if len(self.ids) > self.kept_words:

@@ -201,6 +201,15 @@ def test_every_id_is_packed_once(odd):
     assert (pieces.offset == pieces.groupby("sequence_id").length.cumsum() - pieces.length).all()
 
 
+def test_special_tokens_are_matched_in_their_own_case():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "The End<|EndOfText|> and <|endoftext|> THE <|ENDOFTEXT|>"  # made up for this test
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(packing.WordIds(path).of(text), "<u4").tolist() == expected
+
+
 def test_empty_tables(odd):
     none, path = odd.limit(0), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert quality.quality(none).count() == 0
