@@ -50,11 +50,11 @@ class HashArrays:
     def part(self, number: int) -> list[np.ndarray]:
         if number not in self.parts:
             store, path = fs.FileSystem.from_uri(f"{self.folder}/{number}")
-            if not isinstance(store, fs.LocalFileSystem):  # mapping needs a file on this machine
-                near = tempfile.mkdtemp()
-                fs.copy_files(path, near, source_filesystem=store)
-                path = near
-            self.parts[number] = [np.load(f"{path}/{x}.npy", mmap_mode="r") for x in ("keys", "values")]
+            with tempfile.TemporaryDirectory() as near:  # what is mapped stays readable after its removal
+                if not isinstance(store, fs.LocalFileSystem):  # mapping needs a file on this machine
+                    fs.copy_files(path, near, source_filesystem=store)
+                    path = near
+                self.parts[number] = [np.load(f"{path}/{x}.npy", mmap_mode="r") for x in ("keys", "values")]
         return self.parts[number]
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -36,9 +36,12 @@ def texts_in_slices(column: pa.Array, most_bytes: int = 2_000_000) -> Iterator[t
         first = last
 
 
-def word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts and ends; a word never reaches into the next text."""
-    inside = ~IS_BLANK[data]
+def word_edges(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = IS_BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends; a word never reaches into the next text.
+
+    ``blank`` says for each byte value whether it separates words.
+    """
+    inside = ~blank[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -48,18 +51,29 @@ def word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def _powers(base: int, size: int) -> np.ndarray:
-    factors = np.full(size, base, np.uint64)
-    factors[:1] = 1
-    return np.cumprod(factors)
+_kept_powers: dict[int, np.ndarray] = {}
+
+
+def _powers(base: int, size: int, most_kept: int = 2_000_000) -> np.ndarray:
+    """The first ``size`` powers of ``base``; up to ``most_kept`` of them are computed once."""
+    powers = _kept_powers.get(base, np.zeros(0, np.uint64))
+    if len(powers) < size:
+        factors = np.full(max(size, min(2 * size, most_kept)), base, np.uint64)
+        factors[0] = 1
+        powers = np.cumprod(factors)
+        if size <= most_kept:
+            _kept_powers[base] = powers
+    return powers[:size]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = IS_BLANK
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word with A-Z in lower case, and each text's number of words.
 
     The hash is a polynomial in ``BASE``: one running sum over all bytes gives every word's.
     """
-    starts, ends = word_edges(data, offsets)
+    starts, ends = word_edges(data, offsets, blank)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(LOWERED[data] * _powers(BASE, len(data)), out=total[1:])
     hashes = (total[ends] - total[starts]) * _powers(pow(BASE, -1, 2**64), len(data))[starts]
