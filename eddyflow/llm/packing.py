@@ -7,11 +7,14 @@ words; they are sorted together and fill the same sequences.
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,9 @@ VECTOR = 256
 #: Words whose ids a task keeps for reuse, some 200 bytes each.
 KEPT_WORDS = 700_000
 #: Text in one sorted range.  A word is tokenized once in each, so small ranges cost more.
-RANGE_BYTES = 128_000_000
+RANGE_BYTES = 64_000_000
+#: Text whose words are hashed at once.
+SLICE_BYTES = 500_000
 
 
 def hilbert_key(at: np.ndarray, bits: int = DIMENSION_BITS) -> np.ndarray:
@@ -65,16 +70,46 @@ def document_places(words: np.ndarray, per_text: np.ndarray) -> np.ndarray:
     return hilbert_key((shares * (2**DIMENSION_BITS - 1)).astype(np.int64).T)
 
 
-def with_places(documents: DataFrame) -> DataFrame:
-    """Adds ``place`` to a table of ``doc_id, text``."""
+def with_places(documents: DataFrame, borders: np.ndarray | None = None) -> DataFrame:
+    """Adds ``place`` to a table of ``doc_id, text, spread``.
+
+    A place is the text's curve key, followed by ``spread``, a number below 2**15 that keeps
+    equal texts apart.  With ``borders`` between places, ``range`` says how many lie at or before it.
+    """
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in texts_in_slices(batch.column(1)):
-                part = batch.slice(rows.start, rows.stop - rows.start)
-                yield part.append_column("place", pa.array(document_places(*word_hashes(data, offsets))))
+            for rows, data, offsets in texts_in_slices(batch.column(1), SLICE_BYTES):
+                place = document_places(*word_hashes(data, offsets)) << 15 | batch.column(2)[rows].to_numpy()
+                ranges = np.searchsorted([] if borders is None else borders, place, "right")
+                columns = [batch.column(0)[rows], batch.column(1)[rows], pa.array(place), pa.array(ranges.astype(np.int32))]
+                yield pa.record_batch(columns, ["doc_id", "text", "place", "range"])
+
+    return documents.mapInArrow(placed, "doc_id long, text string, place long, range int")
+
+
+def along_the_curve(texts: DataFrame, range_bytes: int, sampled: int = 500) -> DataFrame:
+    """``doc_id, text`` in ranges of about equally many rows, each sorted by place.
+
+    The borders come from about ``sampled`` rows for each range, so all places are computed once.
+    """
+    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    ranges = 1 + (size or 0) // range_bytes
+    # The row's number spreads copies, also where ids are null or repeated.
+    spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(2**15))
+    texts = texts.withColumn("spread", spread)
+    borders = []
+    if ranges > 1:
+        some = with_places(texts.where(F.rand(7) < ranges * sampled / rows))
+        shares = [i / ranges for i in range(1, ranges)]
+        borders = some.agg(F.percentile_approx("place", shares, 100 * ranges)).first()[0] or []
+    placed = with_places(texts, np.array(borders, np.int64)).repartitionById(ranges, F.col("range"))
+    return placed.sortWithinPartitions("place", "doc_id").select("doc_id", "text")
+
 
-    return documents.mapInArrow(placed, "doc_id long, text string, place long")
+#: Characters that stand for bytes: printable ones of Latin-1 for themselves, then those from 256 on.
+_SHOWN = [b for b in range(256) if 33 <= b <= 126 or 161 <= b != 173]
+BYTE_CHARACTERS = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 
 
 class WordIds:
@@ -82,8 +117,9 @@ class WordIds:
 
     The tokenizer never looks across blanks and takes capitals as small letters, so a text's
     ids are those of its words in lower case.  Only its special tokens, which start with ``<|``,
-    are matched as they are written, so words with that keep their case.  Each word is
-    tokenized once as long as it is kept.
+    are matched as they are written, so words with that keep their case.  Words of Latin letters are
+    cut by the tokenizer's pattern and go straight to its model, which is faster.
+    Each word is tokenized once as long as it is kept.
     """
 
     def __init__(self, tokenizer_file: str, kept_words: int = KEPT_WORDS):
@@ -91,18 +127,30 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.ids, self.kept_words = Tokenizer.from_file(tokenizer_file), {}, kept_words
+        self.model = self.tokenizer.model
+        self.pieces = regex.compile(
+            json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        )
+
+    def _of_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if "<|" in text or max(text) > "\u017f" or not text.isprintable():
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:  # plain Latin letters and signs, which normalization leaves as they are
+            pieces = self.pieces.findall(text.lower())
+            if not word.isascii():
+                pieces = [x.encode().decode("latin-1").translate(BYTE_CHARACTERS) for x in pieces]
+            ids = [x.id for piece in pieces for x in self.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def of(self, text: str) -> bytes:
         words = text.encode().lower().split()
         if "<|" in text:
             words = [x if b"<|" in x else x.lower() for x in text.encode().split()]
-        new = [x for x in set(words) if x not in self.ids]
-        if new:
-            if len(self.ids) > self.kept_words:
-                self.ids.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-            self.ids.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found)))
+        if len(self.ids) > self.kept_words:
+            self.ids.clear()
+        for word in set(words).difference(self.ids):
+            self.ids[word] = self._of_word(word)
         return b"".join(map(self.ids.__getitem__, words))
 
 
@@ -138,8 +186,8 @@ def pack_documents(
     id are packed like others.  Other columns are not read.  A smaller ``kept_words`` needs
     less memory and more time, with the same result.
 
-    Ranges are cut by place and then by a hash of the id, so many copies of a text spread
-    over several.
+    Ranges are cut by place and then by a hash of the row's number, so many copies of a text
+    spread over several.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,11 +231,8 @@ def pack_documents(
     texts = documents.select(
         column_of(documents, id_column).cast("long").alias("doc_id"), column_of(documents, text_column).alias("text")
     )
-    order = ["place", F.xxhash64("doc_id"), "doc_id"]
-    ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
-    along = with_places(texts).repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return along.select("doc_id", "text").mapInArrow(packed, schema)
+    return along_the_curve(texts, RANGE_BYTES).mapInArrow(packed, schema)
 
 
 PIECE_COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
