@@ -135,6 +135,10 @@ SENSOR_READING = Layout(
 )
 # Only the id and temperature, as the windowed and running jobs read them.
 SENSOR_TEMPERATURE = Layout(" ", (Field("sensor_id", 0, "int"), Field("temperature", 2, "double")))
+# The same for jobs that also ask for a whole counter.
+SENSOR_COUNTED = Layout(
+    " ", (Field("sensor_id", 0, "int"), Field("gen_ts", 1, "long"), Field("temperature", 2, "double"))
+)
 # Id, temperature and event time, as the event-time jobs read them.
 SENSOR_EVENT = Layout(
     " ",
