@@ -10,16 +10,17 @@ from eddyflow.operators.panes import sliding_top
 from eddyflow.streaming.silence import merged_runs
 
 
-def _turn(state: str, row: dict) -> str:
-    """A turnstile with a fault that only a whole coin count of the row repairs."""
-    if row["event"] == "kick":
-        return {"locked": "open", "open": "broken", "broken": "broken"}[state]
-    if row["event"] == "coin":
-        return "locked" if row["n"] % 5 == 0 else state
-    return state
+def turnstile() -> StateMachine:
+    """A turnstile with a fault that only some coins repair."""
 
+    def turn(state: str, row: dict) -> str:
+        if row["event"] == "kick":
+            return {"locked": "open", "open": "broken", "broken": "broken"}[state]
+        if row["event"] == "coin":
+            return "locked" if row["n"] % 5 == 0 else state
+        return state
 
-TURNSTILE = StateMachine(("locked", "open", "broken"), _turn)
+    return StateMachine(("locked", "open", "broken"), turn)
 
 
 @pytest.mark.parametrize("keys", [["door"], []])
@@ -28,19 +29,19 @@ def test_machine_states_equal_a_serial_run(spark, keys):
     doors = ["hot"] * 300 + [f"d{i}" for i in range(40)] + [None] * 20
     events = [(rng.choice(doors), i, rng.choice(["kick", "coin", "look"]), rng.randint(0, 9)) for i in range(2000)]
     table = spark.createDataFrame(rng.sample(events, len(events)), "door string, nth long, event string, n int")
-    found = machine_states(table, keys, ["nth"], TURNSTILE, chunks=12).collect()
+    found = machine_states(table, keys, ["nth"], turnstile(), chunks=12).collect()
     state, expected = {}, []
     for door, nth, event, n in events:
         key = door if keys else None
         before = state.get(key, "locked")
-        state[key] = _turn(before, {"event": event, "n": n})
+        state[key] = turnstile().step(before, {"event": event, "n": n})
         expected.append((door, nth, event, n, before, state[key]))
     assert sorted(map(tuple, found), key=lambda r: r[1]) == expected
 
 
 def test_machine_on_an_empty_table(spark):
     table = spark.createDataFrame([], "door string, nth long, event string, n int")
-    assert machine_states(table, ["door"], ["nth"], TURNSTILE).collect() == []
+    assert machine_states(table, ["door"], ["nth"], turnstile()).collect() == []
 
 
 def test_sliding_top_counts_every_window(spark):
