@@ -8,7 +8,7 @@ import pytest
 from conftest import duck
 from helpers import same_rows
 
-MODULES = ["alerts", "groups", "people", "population", "seeds", "sensors", "streams", "text", "topics", "trending"]
+MODULES = ["alerts", "device_states", "groups", "people", "population", "seeds", "sensors", "streams", "text", "topics", "trending"]
 
 
 def cases():
