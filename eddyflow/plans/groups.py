@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyflow.functions.format import tuple_line
+from eddyflow.operators.blocks import connected_blocks
 from eddyflow.operators.lists import explode_members, list_line_rejects, region_lists
 from eddyflow.operators.running import final_count, running_count
 from eddyflow.plans import sql as q
@@ -124,6 +125,27 @@ def group_line_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
     return list_line_rejects(_lines(spark, folder)).select("line_id", "feed", "line")
 
 
+# Blocks of countries --------------------------------------------------------------------
+
+def country_blocks(lines: DataFrame) -> DataFrame:
+    """``country, block, block_size``: countries that lists connect, whatever region they name.
+
+    A block is called after its smallest country.
+    """
+    members = member_explode(lines).where("member != ''")
+    # Equal lists connect the same countries, so one of them is enough.
+    lists = members.groupBy("line_id").agg(F.array_sort(F.collect_set("member")).alias("members"))
+    lists = lists.groupBy("members").agg(F.min("line_id").alias("line_id"))
+    blocks = connected_blocks(lists.select("line_id", F.explode("members").alias("member")), "line_id", "member")
+    sizes = blocks.groupBy("block").agg(F.count("*").alias("block_size"))
+    return blocks.join(sizes, "block").select(F.col("name").alias("country"), "block", "block_size")
+
+
+def country_blocks_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Which countries belong together by the lists of both feeds."""
+    return country_blocks(_lines(spark, folder))
+
+
 # Reference SQL -----------------------------------------------------------------
 
 _PARTS = q.jsplit("line", ";")
@@ -161,3 +183,16 @@ WHERE {q.piece('p', 1)} IS NOT NULL AND feed IN ('feed-a', 'feed-b')
 GROUP_LINE_REJECTS_SQL = f"""
 SELECT line_id, feed, line FROM group_lines WHERE {q.piece(_PARTS, 1)} IS NULL
 """
+
+COUNTRY_BLOCKS_SQL = f"""
+WITH RECURSIVE members AS (
+    SELECT DISTINCT line_id, member FROM ({_MEMBER_ROWS}) WHERE member <> ''
+), links AS (
+    SELECT DISTINCT a.member AS a, b.member AS b FROM members AS a JOIN members AS b USING (line_id)
+), reached(a, b) AS (
+    SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached AS r JOIN links AS l ON r.b = l.a
+), blocks AS (
+    SELECT a AS country, min(b) AS block FROM reached GROUP BY a
+)
+SELECT country, block, count(*) OVER (PARTITION BY block) AS block_size FROM blocks
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddyflow.functions.format import tuple_line
@@ -125,6 +125,29 @@ def user_flat_map_tokens_query(spark: SparkSession, folder: str) -> DataFrame:
     return user_flat_map_tokens(_lines(spark, folder))
 
 
+# Keywords of files -----------------------------------------------------------------------
+
+def file_keywords(lines: DataFrame, most: int = 10) -> DataFrame:
+    """``file, rank, token, occurrences, score``: the tokens that set each file apart.
+
+    The score is a token's occurrences in the file times ``ln(F / f)``, with ``f`` of all ``F``
+    files holding it.  Scores equal to nine decimals rank the smaller token first.
+    """
+    counts = tokenize(lines, "line", ["file"]).groupBy("file", "token").agg(F.count("*").alias("occurrences"))
+    holding = counts.groupBy("token").agg(F.count("*").alias("files"))
+    files = counts.agg(F.count_distinct("file")).first()[0]
+    scored = counts.join(holding, "token")
+    scored = scored.withColumn("score", F.col("occurrences") * F.log(F.lit(files) / F.col("files")))
+    best = Window.partitionBy("file").orderBy(F.desc(F.round("score", 9)), "token")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    return ranked.select("file", "rank", "token", "occurrences", "score")
+
+
+def file_keywords_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that set each text file apart from the others."""
+    return file_keywords(read_table(spark, folder, TABLE).select("file", "line"))
+
+
 # Reference SQL -----------------------------------------------------------------------
 
 _TOKEN_ROWS = f"""
@@ -153,3 +176,13 @@ FROM ({_TOKEN_ROWS})
 """
 
 WORD_COUNT_FINAL_SQL = f"SELECT token, count(*) AS count FROM ({_TOKEN_ROWS}) GROUP BY token"
+
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS (
+    SELECT file, token, count(*) AS occurrences FROM ({_TOKEN_ROWS}) JOIN text_lines USING (line_id) GROUP BY ALL
+), scored AS (
+    SELECT *, occurrences * ln((SELECT count(DISTINCT file) FROM counts) / count(*) OVER (PARTITION BY token)) AS score FROM counts
+)
+SELECT file, row_number() OVER best::INT AS rank, token, occurrences, score
+FROM scored WINDOW best AS (PARTITION BY file ORDER BY round(score, 9) DESC, token) QUALIFY rank <= 10
+"""
