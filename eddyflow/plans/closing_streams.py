@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eddyflow.operators.custom import Accumulator, stream_groups, user_aggregate
-from eddyflow.operators.ingest import SENSOR_EVENT, SENSOR_READING, accepted
+from eddyflow.operators.ingest import SENSOR_COUNTED, SENSOR_EVENT, SENSOR_READING, VALID, accepted, parse_lines
 from eddyflow.operators.windows import first_by, last_by
 from eddyflow.plans import sensors, topics
 from eddyflow.plans import sql as q
@@ -23,6 +23,7 @@ from eddyflow.sources.tables import read_table
 from eddyflow.streaming.closing import run_closing_windows
 from eddyflow.streaming.jobs import run
 from eddyflow.streaming.replay import replayed
+from eddyflow.streaming.sessions import run_late_sessions
 from eddyflow.streaming.sinks import write_batch_parquet
 
 WINDOW = ["window_start", "window_end"]
@@ -170,6 +171,22 @@ def arrival_window_late_rule_query(spark: SparkSession, folder: str) -> DataFram
     return _replay(lines, DELIVERY_ORDER, "relayed_windows", run_relayed_windows, schema, clock="delivered_ts")
 
 
+def run_relay_sessions(lines: DataFrame, output: str, checkpoint: str, gap="2 seconds", slack="1 hour", **kw) -> StreamingQuery:
+    """Sessions of all readings that a relay delivers out of order, by their arrival.
+
+    A row without a line says that the relay has gone quiet.
+    """
+    parsed = parse_lines(lines, SENSOR_COUNTED).where(F.col(VALID) | F.col("line").isNull())
+    return run_late_sessions(parsed, output, checkpoint, "arrival_ts", DELIVERY_ORDER, "temperature", gap, slack, **kw)
+
+
+def relay_sessions_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every session of the relayed feed; a late line can join two sessions into one."""
+    schema = "session_start timestamp, session_end timestamp, readings long, temperature_sum double"
+    lines = read_table(spark, folder, "sensor_replay").select("seq", "delivered_ts", "arrival_ts", "line")
+    return _replay(lines, DELIVERY_ORDER, "relay_sessions", run_relay_sessions, schema, clock="delivered_ts")
+
+
 # Reference SQL -----------------------------------------------------------------------------
 
 USER_PROCESS_WINDOW_STREAM_SQL = sensors.SENSOR_WINDOW_STATS_SQL
@@ -196,3 +213,22 @@ SELECT {q.ts_from_us('k * 3000000')} AS window_start, {q.ts_from_us('k * 3000000
        arg_max(sensor_id, (delivered_ts, seq)) AS sensor_id, sum(temperature) AS temperature_sum
 FROM judged WHERE newest IS NULL OR k * 3000000 + 3000000 > newest GROUP BY k
 """
+
+RELAY_SESSIONS_SQL = f"""
+WITH readings AS (
+    SELECT delivered_ts, seq, epoch_us(arrival_ts) AS us, {q.decimal(q.jtrim(q.piece(_PARTS, 2)))} AS temperature
+    FROM sensor_replay
+    WHERE {q.int32(q.jtrim(q.piece(_PARTS, 0)))} IS NOT NULL AND {q.int64(q.jtrim(q.piece(_PARTS, 1)))} IS NOT NULL
+), judged AS (
+    SELECT *, max(us) OVER (ORDER BY delivered_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    FROM readings WHERE temperature IS NOT NULL
+), opened AS (
+    SELECT *, coalesce(us - lag(us) OVER (ORDER BY us, seq) > 2000000, true)::INT AS opens
+    FROM judged WHERE newest IS NULL OR us >= newest - 3600000000
+), numbered AS (
+    SELECT *, sum(opens) OVER (ORDER BY us, seq ROWS UNBOUNDED PRECEDING) AS session FROM opened
+)
+SELECT {q.ts_from_us('min(us)')} AS session_start, {q.ts_from_us('max(us) + 2000000')} AS session_end,
+       count(*) AS readings, sum(temperature) AS temperature_sum
+FROM numbered GROUP BY session
+"""

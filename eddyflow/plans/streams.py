@@ -11,11 +11,13 @@ unchanged on live sources; these queries make their output inspectable.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eddyflow.plans import people
 from eddyflow.plans import seeds as seed_plans
 from eddyflow.plans import sensors as sensor_plans
 from eddyflow.plans import text as text_plans
@@ -23,6 +25,7 @@ from eddyflow.plans import sql as q
 from eddyflow.session import run_folder
 from eddyflow.sources.tables import read_table, stream_table
 from eddyflow.streaming import jobs
+from eddyflow.streaming.joining import run_closing_join
 from eddyflow.streaming.replay import replayed
 
 
@@ -140,13 +143,24 @@ def sensor_session_stream_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def people_country_join_stream_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The people/country join in 1-second windows every 2 seconds, run as a
-    stream-stream join; pairs are emitted once both feeds' watermarks pass
-    the window."""
-    people_lines = stream_table(spark, folder, "people_feed")
-    country_lines = stream_table(spark, folder, "country_feed")
-    joined = jobs.people_country_join_stream(people_lines, country_lines, "1 second", "2 seconds")
-    return _drain_to_table(joined, spark, "people_country_join_stream")
+    """The people/country join in 1-second windows every 2 seconds as a stream; a window's
+    pairs are written once both feeds have passed its end."""
+    feeds = {"left": people.people_lines(spark, folder), "right": people.country_lines(spark, folder)}
+    both = reduce(DataFrame.unionByName, [lines.withColumn("side", F.lit(side)) for side, lines in feeds.items()])
+
+    def start(stream: DataFrame, base: str) -> StreamingQuery:
+        persons = people.people(stream.where("side = 'left'")).withColumn("side", F.lit("left"))
+        countries = people.countries(stream.where("side = 'right'")).withColumn("side", F.lit("right"))
+        quiet = stream.where("side IS NULL").select("seq", "arrival_ts", "side")
+        rows = persons.unionByName(countries).unionByName(quiet, allowMissingColumns=True).withColumnRenamed("name", "value")
+        return run_closing_join(
+            rows, f"{base}/table", f"{base}/checkpoint", "country_id", "arrival_ts", "1 second", "2 seconds", available_now=True
+        )
+
+    base = replayed(both, ["arrival_ts", "side", "seq"], "people_country_join_stream", start, clock="arrival_ts")
+    schema = "window_start timestamp, window_end timestamp, country_id int, left string, right string"
+    pairs = spark.read.schema(schema).parquet(f"{base}/table")
+    return pairs.select("window_start", "window_end", "country_id", F.col("left").alias("person"), F.col("right").alias("country"))
 
 
 def topic_window_count_stream_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,3 +192,4 @@ FROM (SELECT v, (row_number() OVER (ORDER BY arrival_ts, seq) - 1) // 10 + 1 AS
       FROM {_VALUES} WHERE v IS NOT NULL)
 GROUP BY batch_no HAVING count(*) = 10
 """
+PEOPLE_COUNTRY_JOIN_STREAM_SQL = people.PEOPLE_COUNTRY_WINDOW_JOIN_SQL

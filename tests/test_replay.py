@@ -7,7 +7,10 @@ from conftest import duck
 from helpers import same_rows, spark_rows
 
 from eddyflow.plans import closing_streams, people_regions, rolling_streams, sensors, streams, strict_load
+from eddyflow.sources.tables import stream_folder
+from eddyflow.streaming.joining import run_closing_join
 from eddyflow.streaming.replay import replayed
+from eddyflow.streaming.sessions import INTERVALS, merged_intervals
 
 QUERIES = [
     (rolling_streams, "word_running_count_stream"),
@@ -24,6 +27,7 @@ QUERIES = [
     (closing_streams, "user_window_aggregate_stream"),
     (closing_streams, "event_window_exact_stream"),
     (closing_streams, "arrival_window_late_rule"),
+    (closing_streams, "relay_sessions"),
 ]
 
 
@@ -50,6 +54,33 @@ def test_many_deliveries_change_no_total(spark):
     ]
 
 
+def test_a_window_closes_with_the_slower_feed(spark, scratch):
+    def step(rows):
+        made = spark.createDataFrame(rows, "side string, k int, s double, value string")
+        made.selectExpr("side", "k", "timestamp_millis(bigint(s * 1000)) AS t", "value").write.mode("append").parquet(f"{scratch}/in")
+        stream = stream_folder(spark, f"{scratch}/in", spark.read.parquet(f"{scratch}/in").schema)
+        run_closing_join(stream, f"{scratch}/out", f"{scratch}/checkpoint", "k", "t", "2 seconds", available_now=True).awaitTermination()
+        return sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").select("k", "left", "right").collect())
+
+    assert step([("left", 1, 0.5, "a"), ("left", 1, 9.0, "b"), ("right", 1, 1.0, "x")]) == []
+    first = [(1, "a", "x"), (1, "a", "y")]
+    assert step([("right", 1, 1.5, "y"), ("right", 2, 2.0, "z")]) == first
+    assert step([("left", 1, 1.9, "late"), ("right", 1, 8.5, "w")]) == first
+    assert step([(None, None, 99.0, None)]) == sorted([*first, (1, "b", "w")])
+
+
+def test_merged_intervals_in_small_chunks(spark):
+    parts = [(10 * i, 10 * i + i % 7, 1, 1.0) for i in range(90)] + [(300, 420, 2, 0.5), (300, 420, 1, 0.5), (880, 2000, 1, 0.0)]
+    found = merged_intervals(spark.createDataFrame(parts, INTERVALS), 5, chunks=9)
+    merged = []
+    for first, last, n, total in sorted(parts):
+        if merged and first - merged[-1][1] <= 5:
+            merged[-1] = (merged[-1][0], max(last, merged[-1][1]), merged[-1][2] + n, merged[-1][3] + total)
+        else:
+            merged.append((first, last, n, total))
+    assert sorted(map(tuple, found.select("first", "last", "readings", "total").collect())) == merged
+
+
 def test_strict_load_names_the_first_bad_line(spark, scratch):
     lines = spark.createDataFrame(
         [(1, 30, "4 100 1.5"), (2, 20, "4 100"), (3, 10, "x 100 1.5"), (4, 5, "4 100 2 7")], "seq long, s long, line string"
