@@ -27,11 +27,13 @@ ENDS_PHRASE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 ENDS_WORD = ENDS_PHRASE | np.isin(np.arange(256), list(b" \t"))
 #: Counters of one summary; ranges of hashes are cut so that about so many are enough.
 COUNTERS = 1 << 20
-#: Phrases that a task counts before it hands the counts over.
-HELD_KEYS = 4_000_000
-HELD_PHRASES = 300_000
+#: Hashes, and phrases of several texts, that a task holds before it hands their counts over.
+HELD_KEYS = 3_000_000
+HELD_PHRASES = 2_000_000
 SLICE_BYTES = 1_000_000
 COUNTS = "lang string, phrase string, words int, count long"
+COUNT_COLUMNS = ["lang", "phrase", "words", "count"]
+COUNT_TYPES = [pa.string(), pa.string(), pa.int32(), pa.int64()]
 
 
 def phrases_of(
@@ -147,6 +149,36 @@ def possible_phrases(texts: DataFrame, longest: int, min_count: int, counters: i
     return save_hash_arrays(keys, 2**bits, "possible_phrases", kind="<u1"), 32 + bits
 
 
+@dataclass
+class Met:
+    """Phrases met in a run of texts, as numbers: each is written out once, when it is handed over."""
+
+    texts: list[bytes] = field(default_factory=list)
+    langs: list[list[str]] = field(default_factory=list)
+    found: list[tuple[np.ndarray, ...]] = field(default_factory=list)
+    size: int = 0
+
+    def add(self, keys: np.ndarray, number: np.ndarray, length: int, *place: np.ndarray) -> None:
+        """``place``: the text among the next ones to be added, and the first and last byte there."""
+        alike = (np.full(len(keys), x, np.int32) for x in (length, len(self.texts)))
+        self.found.append((keys, *(x.astype(np.int32) for x in (number, *place)), *alike))
+        self.size += len(keys)
+
+    def counts(self, at_once: int = 50_000) -> Iterator[pa.RecordBatch]:
+        if not self.size:
+            return
+        keys, number, *place = (np.concatenate(x) for x in zip(*self.found))
+        order = np.argsort(keys)
+        begins = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+        total = np.add.reduceat(number[order], begins, dtype=np.int64)
+        for first in range(0, len(begins), at_once):
+            text, start, end, length, run = (x[order[begins[first : first + at_once]]].tolist() for x in place)
+            langs = [self.langs[r][t] for r, t in zip(run, text)]
+            phrases = [b" ".join(self.texts[r][a:b].split()).decode() for r, a, b in zip(run, start, end)]
+            columns = [langs, phrases, length, total[first : first + at_once]]
+            yield pa.record_batch([pa.array(x, t) for x, t in zip(columns, COUNT_TYPES)], COUNT_COLUMNS)
+
+
 def phrase_counts(texts: DataFrame, longest: int, min_count: int, counters: int = COUNTERS) -> DataFrame:
     """Exact counts of all phrases that occur ``min_count`` times in a language, written once.
 
@@ -157,21 +189,10 @@ def phrase_counts(texts: DataFrame, longest: int, min_count: int, counters: int
     mask = np.int64(-(1 << (64 - leading)))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, names, words = Counter(), {}, Counter()
-
-        def handed_over() -> pa.RecordBatch:
-            langs, phrases, lengths = zip(*names.values()) if names else ((), (), ())
-            columns = [langs, phrases, lengths, map(counts.__getitem__, names)]
-            rows = [list(x) + y for x, y in zip(columns, ([*words], [None] * len(words), [0] * len(words), [*words.values()]))]
-            types = [pa.string(), pa.string(), pa.int32(), pa.int64()]
-            batch = pa.record_batch([pa.array(x, t) for x, t in zip(rows, types)], [x.split()[0] for x in COUNTS.split(", ")])
-            for held in (counts, names, words):
-                held.clear()
-            return batch
-
+        words, held = Counter(), Met()
         for batch in batches:
             for rows, data, offsets in texts_in_slices(batch.column(0), SLICE_BYTES):
-                langs, lowered = batch.column(2)[rows].to_pylist(), data.tobytes().lower()
+                langs = batch.column(2)[rows].to_pylist()
                 found = phrases_of(data, offsets, batch.column(1)[rows].to_numpy(), longest)
                 for length, (keys, starts, ends) in enumerate(found, 1):
                     text = np.searchsorted(offsets, starts, "right") - 1
@@ -181,14 +202,15 @@ def phrase_counts(texts: DataFrame, longest: int, min_count: int, counters: int
                     keys, first, number = np.unique(keys, return_index=True, return_counts=True)
                     there = possible.find(keys & mask)[0] >= 0
                     first = first[there]
-                    places = zip(text[first].tolist(), starts[first].tolist(), ends[first].tolist())
-                    for key, count, (i, start, end) in zip(keys[there].tolist(), number[there].tolist(), places):
-                        counts[key] += count
-                        if key not in names:
-                            names[key] = langs[i], b" ".join(lowered[start:end].split()).decode(), length
-                if len(names) > HELD_PHRASES:
-                    yield handed_over()
-        yield handed_over()
+                    held.add(keys[there], number[there], length, text[first], starts[first], ends[first])
+                held.texts.append(data.tobytes().lower())
+                held.langs.append(langs)
+                if held.size > HELD_PHRASES:
+                    yield from held.counts()
+                    held = Met()
+        yield from held.counts()
+        columns = [[*words], [None] * len(words), [0] * len(words), [*words.values()]]
+        yield pa.record_batch([pa.array(x, t) for x, t in zip(columns, COUNT_TYPES)], COUNT_COLUMNS)
 
     counts = texts.mapInArrow(counted, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
     return kept(counts.where(F.col("phrase").isNull() | (F.col("count") >= min_count)), "phrase_counts")
