@@ -1,4 +1,9 @@
-"""From raw documents to packed training sequences, one written table after another."""
+"""From raw documents to packed training sequences, one written table after another.
+
+Null texts count as empty and have no language, so they go in the first stage.  Of repeated rows
+one stays, whatever their ids.  An empty table gives an empty result.  The stages set how many
+rows the session hands to Python at once.
+"""
 
 from __future__ import annotations
 
@@ -14,8 +19,17 @@ from eddyflow.llm.simhash import drop_near_duplicates
 from eddyflow.llm.tables import kept, read_documents
 
 
+#: Rows that Spark hands to Python at once.  Documents are long, so its default of 10,000 takes much memory.
+ROWS_AT_ONCE = 1000
+
+
+def _hand_over_few_rows(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
+
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the network recognises."""
+    _hand_over_few_rows(spark)
     return drop_unidentified(docs)
 
 
@@ -26,6 +40,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document for each group of near-duplicates."""
+    _hand_over_few_rows(spark)
     return drop_near_duplicates(docs)
 
 
@@ -36,6 +51,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of documents with their token ids, placed in sequences."""
+    _hand_over_few_rows(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(docs, tokenizer, kept_words=150_000)  # the stages before have filled the executors
 
