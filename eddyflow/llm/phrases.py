@@ -28,8 +28,8 @@ ENDS_WORD = ENDS_PHRASE | np.isin(np.arange(256), list(b" \t"))
 #: Counters of one summary; ranges of hashes are cut so that about so many are enough.
 COUNTERS = 1 << 20
 #: Hashes, and phrases of several texts, that a task holds before it hands their counts over.
-HELD_KEYS = 3_000_000
-HELD_PHRASES = 2_000_000
+HELD_KEYS = 1_500_000
+HELD_PHRASES = 1_000_000
 SLICE_BYTES = 1_000_000
 COUNTS = "lang string, phrase string, words int, count long"
 COUNT_COLUMNS = ["lang", "phrase", "words", "count"]
