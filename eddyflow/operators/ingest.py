@@ -144,6 +144,8 @@ SENSOR_EVENT = Layout(
     " ",
     (Field("sensor_id", 0, "int"), Field("temperature", 2, "double"), Field("event_ms", 3, "epoch_ms")),
 )
+# Readings of jobs that cannot use a line without its event time.
+SENSOR_TIMED = Layout(" ", (*SENSOR_COUNTED.fields, Field("event_ms", 3, "epoch_ms")))
 # The producer counter (field 1) read as a number.
 SENSOR_COUNTER = Layout(" ", (Field("value", 1, "double"),))
 # The temperature alone.
