@@ -215,26 +215,16 @@ class Accumulator:
     result: Callable[[tuple], tuple]
 
 
-def user_aggregate(
-    df: DataFrame,
-    keys: list[str],
-    acc: Accumulator,
-    max_groups_in_memory: int = 100_000,
+def partial_accumulators(
+    df: DataFrame, keys: list[str], acc: Accumulator, max_groups_in_memory: int = 100_000
 ) -> DataFrame:
-    """Aggregate each group of ``keys`` through ``acc``.
+    """``keys`` and accumulator of every group that a task met.
 
-    Map side: every task folds its rows into one partial accumulator per
-    group (flushing when ``max_groups_in_memory`` groups are open), so only
-    partials are shuffled.  Reduce side: the partials of a group, at most a
-    few per map task, are merged and turned into the result.
+    Tasks hand over what they hold when ``max_groups_in_memory`` groups are
+    open, so a group can have several accumulators, to be merged.
     """
-    spark = df.sparkSession
-    state_fields = spark.createDataFrame([], acc.state_schema).schema.fields
-    result_fields = spark.createDataFrame([], acc.result_schema).schema.fields
-    key_fields = [df.schema[k] for k in keys]
-    partial_schema = T.StructType(key_fields + list(state_fields))
-    out_schema = T.StructType(key_fields + list(result_fields))
-    state_names = [f.name for f in state_fields]
+    state_fields = df.sparkSession.createDataFrame([], acc.state_schema).schema.fields
+    partial_schema = T.StructType([df.schema[k] for k in keys] + list(state_fields))
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         open_groups: dict[tuple, tuple] = {}
@@ -255,13 +245,32 @@ def user_aggregate(
         if open_groups:
             yield flush()
 
+    return _map_in_utc(df, partials, partial_schema)
+
+
+def user_aggregate(
+    df: DataFrame,
+    keys: list[str],
+    acc: Accumulator,
+    max_groups_in_memory: int = 100_000,
+) -> DataFrame:
+    """Aggregate each group of ``keys`` through ``acc``.
+
+    Map side: every task folds its rows into partial accumulators, so only
+    these are shuffled.  Reduce side: the partials of a group, at most a
+    few per map task, are merged and turned into the result.
+    """
+    partial = partial_accumulators(df, keys, acc, max_groups_in_memory)
+    result_fields = df.sparkSession.createDataFrame([], acc.result_schema).schema.fields
+    out_schema = T.StructType([df.schema[k] for k in keys] + list(result_fields))
+    state_names = partial.columns[len(keys):]
+
     def merge(key: tuple, rows: GroupRows) -> list[tuple]:
         total = acc.create()
         for rec in zip(*(rows[c].tolist() for c in state_names)):
             total = acc.merge(total, rec)
         return [tuple(key) + tuple(acc.result(total))]
 
-    partial = _map_in_utc(df, partials, partial_schema)
     return stream_groups(partial, keys, merge, out_schema)
 
 

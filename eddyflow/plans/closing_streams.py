@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eddyflow.operators.custom import Accumulator, stream_groups, user_aggregate
+from eddyflow.operators.custom import Accumulator, stream_groups
 from eddyflow.operators.ingest import SENSOR_COUNTED, SENSOR_EVENT, SENSOR_READING, VALID, accepted, parse_lines
 from eddyflow.operators.windows import first_by, last_by
 from eddyflow.plans import sensors, topics
 from eddyflow.plans import sql as q
 from eddyflow.sources.kafka import topic_frame
 from eddyflow.sources.tables import read_table
+from eddyflow.streaming.accumulating import accumulated_windows
 from eddyflow.streaming.closing import run_closing_windows
-from eddyflow.streaming.jobs import run
+from eddyflow.streaming.jobs import clocked, run
 from eddyflow.streaming.replay import replayed
 from eddyflow.streaming.sessions import run_late_sessions
+from eddyflow.streaming.silence import timers_enabled
 from eddyflow.streaming.sinks import write_batch_parquet
 
 WINDOW = ["window_start", "window_end"]
@@ -99,24 +101,17 @@ def user_process_window_stream_query(spark: SparkSession, folder: str) -> DataFr
 
 
 def run_user_window_aggregate(
-    records: DataFrame, output: str, checkpoint: str, acc: Accumulator = topics.COUNTING, **kw
+    records: DataFrame, output: str, checkpoint: str, acc: Accumulator = topics.COUNTING, slack: str = "2 seconds", **kw
 ) -> StreamingQuery:
     """Aggregate the records of each device id and 10-second window through ``acc``.
 
-    Record times may step back by up to two seconds.
+    Record times may step back by up to ``slack``.  Every record moves the clock, also one
+    that is no event.
     """
-
-    def events(batch: DataFrame) -> DataFrame:
-        timed = topics.parse_events(batch).withColumn("record_ms", F.unix_millis("timestamp"))
-        return timed.select("id", "record_ms", "timestamp", "partition", "offset")
-
-    def result(closed: DataFrame) -> DataFrame:
-        return user_aggregate(closed, ["id", *WINDOW], acc)
-
-    order = ["timestamp", "partition", "offset"]
-    return run_closing_windows(
-        records, output, checkpoint, events, "record_ms", order, "10 seconds", result, slack_ms=2000, **kw
-    )
+    events = topics.parse_events(clocked(records, "timestamp", slack))
+    events = events.select("id", F.unix_millis("timestamp").alias("record_ms"))
+    with timers_enabled(records.sparkSession):
+        return run(accumulated_windows(events, ["id"], "record_ms", "10 seconds", acc), checkpoint, output, **kw)
 
 
 def user_window_aggregate_stream_query(spark: SparkSession, folder: str) -> DataFrame:

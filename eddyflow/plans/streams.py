@@ -21,8 +21,10 @@ from eddyflow.plans import people
 from eddyflow.plans import seeds as seed_plans
 from eddyflow.plans import sensors as sensor_plans
 from eddyflow.plans import text as text_plans
+from eddyflow.plans import topics
 from eddyflow.plans import sql as q
 from eddyflow.session import run_folder
+from eddyflow.sources.kafka import topic_frame
 from eddyflow.sources.tables import read_table, stream_table
 from eddyflow.streaming import jobs
 from eddyflow.streaming.joining import run_closing_join
@@ -117,10 +119,7 @@ def word_count_stream_restart_query(spark: SparkSession, folder: str) -> DataFra
         return jobs.run_word_count_stream(stream, f"{base}/out", f"{base}/checkpoint", available_now=True)
 
     base = replayed(lines, ["file"], "word_count_stream", start)  # a file's lines arrive together
-    updates = _read_or_empty(spark, f"{base}/out", "token string, count bigint, batch_id int")
-    if "batch_id" not in updates.columns:
-        updates = updates.withColumn("batch_id", F.lit(0))
-    return jobs.latest_per_key(updates, ["token"]).select("token", "count")
+    return jobs.word_count_table(spark, f"{base}/out")
 
 
 def tumbling_arrival_stream_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,11 +164,15 @@ def people_country_join_stream_query(spark: SparkSession, folder: str) -> DataFr
 
 def topic_window_count_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per device id and 10-second window counts of the topic replayed as a
-    stream in Kafka's row shape, with the publishable payload."""
-    from eddyflow.sources.kafka import topic_frame
+    stream in Kafka's row shape, with the publishable payload; the newest
+    windows close when the topic has been quiet for an hour."""
+    records = topic_frame(read_table(spark, folder, "topic_records"))
 
-    records = topic_frame(stream_table(spark, folder, "topic_records"))
-    return _drain_to_table(jobs.topic_window_count_stream(records), spark, "topic_window_count_stream")
+    def start(stream: DataFrame, base: str) -> StreamingQuery:
+        return jobs.run(jobs.topic_window_count_stream(stream), f"{base}/checkpoint", f"{base}/out", available_now=True)
+
+    base = replayed(records, ["timestamp", "partition", "offset"], "topic_window_count_stream", start, "timestamp")
+    return spark.read.parquet(f"{base}/out")
 
 
 # Reference SQL: each stream job's final output equals a batch rule. ------------
@@ -192,4 +195,5 @@ FROM (SELECT v, (row_number() OVER (ORDER BY arrival_ts, seq) - 1) // 10 + 1 AS
       FROM {_VALUES} WHERE v IS NOT NULL)
 GROUP BY batch_no HAVING count(*) = 10
 """
+TOPIC_WINDOW_COUNT_STREAM_SQL = topics.TOPIC_ID_WINDOW_COUNT_SQL
 PEOPLE_COUNTRY_JOIN_STREAM_SQL = people.PEOPLE_COUNTRY_WINDOW_JOIN_SQL

@@ -34,9 +34,9 @@ from eddyflow.operators.ingest import (
 from eddyflow.operators.iterate import iterate_until
 from eddyflow.operators.windows import first_by, last_by, window_aggregate
 from eddyflow.operators.words import tokenize
+from eddyflow.streaming.keyed_table import keyed_table, save_changes
 from eddyflow.streaming.sinks import (
     fan_out,
-    latest_per_key,
     write_batch_lines,
     write_batch_parquet,
 )
@@ -76,6 +76,15 @@ def drain(query: StreamingQuery) -> None:
     query.stop()
 
 
+def clocked(stream: DataFrame, time: str, slack: str) -> DataFrame:
+    """``stream`` with a watermark on ``time`` that every row moves, also one that a later filter drops.
+
+    Spark runs a filter ahead of the watermark where it can, but not ahead of a generator.
+    """
+    rows = stream.withWatermark(time, slack)
+    return rows.select(time, F.inline(F.array(F.struct(*[c for c in rows.columns if c != time]))))
+
+
 # Windowed sums of the sensor feed -----------------------------------------------
 
 def arrival_window_stream(lines: DataFrame, size, slide=None) -> DataFrame:
@@ -358,19 +367,17 @@ def word_count_updates(lines: DataFrame) -> DataFrame:
 
 
 def run_word_count_stream(lines: DataFrame, output: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Write each micro-batch's updated counts, tagged with the batch id, to
-    ``output`` (idempotent per batch).  ``word_count_table`` reads the latest
-    count of each token."""
+    """Keep the count of every token in ``output``; ``word_count_table`` reads it."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch_parquet(batch, output, batch_id)
+        save_changes(batch, output, ["token"], batch_id)
 
     return run(word_count_updates(lines), checkpoint, mode="update", foreach_batch=sink, **kw)
 
 
 def word_count_table(spark: SparkSession, output: str) -> DataFrame:
-    """The current count of every token from the update log."""
-    return latest_per_key(spark.read.parquet(output), ["token"])
+    """The current count of every token, at the same cost after any number of micro-batches."""
+    return keyed_table(spark, output, ["token"], "token string, count long")
 
 
 # Feedback loop per micro-batch ------------------------------------------------------
@@ -404,11 +411,12 @@ def topic_window_count_stream(records: DataFrame, lateness: str = "2 seconds") -
     Producer timestamps of a topic are not strictly ordered (records can be
     a little behind their neighbours, and partitions interleave), so the
     watermark trails the largest record time by ``lateness``; records later
-    than that are dropped by Spark.
+    than that are dropped by Spark.  Every record moves the watermark, also one
+    that is no event.
     """
     from eddyflow.plans.topics import parse_events
 
-    events = parse_events(records).withWatermark("timestamp", lateness)
+    events = parse_events(clocked(records, "timestamp", lateness))
     counts = window_aggregate(events, "timestamp", "10 seconds", [F.count(F.lit(1)).alias("count")], keys=["id"])
     return counts.select("id", "window_start", "window_end", "count", compact_bytes("count").alias("payload"))
 
