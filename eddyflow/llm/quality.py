@@ -20,6 +20,11 @@ from eddyflow.llm.tables import BLANKS, column_of, kept, read_documents
 
 BLANK = r"[\x20\x09-\x0D]"
 WINDOW = 8
+#: Texts on which the rules are tried, and the tasks that try them.
+SAMPLE_ROWS = 1000
+SAMPLE_PARTS = 4
+#: Costs below this can't be told from chance.
+LEAST_SECONDS = 0.002
 
 
 @dataclass(frozen=True)
@@ -52,20 +57,33 @@ def _repeated_lines(text: Column) -> Column:
     return F.size(_worded_lines(text)) - F.size(F.array_distinct(_worded_lines(text)))
 
 
-def rule_order(texts: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 1000) -> list[Rule]:
-    """The rules by falling rejections per second on up to ``sample_rows`` texts.
+def _some(texts: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` random rows, however many there are and however often texts repeat."""
+    there = texts.count()
+    return texts.sample(min(1.0, rows / there), seed=7).repartition(SAMPLE_PARTS) if there else texts
 
-    ``texts`` has one column ``text``.  The rows are picked by a hash of the text; only
-    speed depends on them.  With no rows the rules keep their order.
+
+def rule_order(some: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[Rule]:
+    """The rules by falling rejections per second on the texts ``some``.
+
+    What a rule that rejects nothing takes to run is not counted as a rule's cost.  With no
+    rows the rules keep their order.
     """
-    some = texts.filter(F.pmod(F.xxhash64("text"), F.lit(16)) == 0).limit(sample_rows)
-    some = kept(some, "rule_sample")
-    some.filter(F.col("text").isNull()).count()  # starts the reader, so that no rule pays for it
+    some = kept(some.select("text"), "rule_sample")
+
+    def measured(rejects: Callable[[Column], Column]) -> tuple[int, float]:
+        seconds = []
+        for _ in range(2):  # the first run also compiles the rule
+            began = time.perf_counter()
+            rejected = some.filter(rejects(F.col("text"))).count()
+            seconds.append(time.perf_counter() - began)
+        return rejected, min(seconds)
+
+    _, start = measured(lambda text: F.octet_length(text) < 0)
     worth = {}
     for rule in rules:
-        began = time.perf_counter()
-        rejected = some.filter(rule.rejects(F.col("text"))).count()
-        worth[rule.name] = rejected / (time.perf_counter() - began)
+        rejected, seconds = measured(rule.rejects)
+        worth[rule.name] = rejected / max(seconds - start, LEAST_SECONDS)
     return sorted(rules, key=lambda rule: -worth[rule.name])
 
 
@@ -150,12 +168,15 @@ def quality(
         column_of(documents, id_column).alias("doc_id"),
         F.coalesce(column_of(documents, text_column), F.lit("")).alias("text"),
     )
-    order = rule_order(texts.select("text"), rules)
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
-    judged = _computed_once(text_measures(texts), base_failed=failed)
-    return judged.withColumn(
+
+    def measured(rows: DataFrame) -> DataFrame:
+        return _computed_once(text_measures(rows), base_failed=failed)
+
+    order = rule_order(measured(_some(texts, SAMPLE_ROWS)).where(~F.col("base_failed")), rules)
+    return measured(texts).withColumn(
         "kept", F.when(F.col("base_failed"), False).otherwise(cascade(F.col("text"), order))
     ).drop("text")
 

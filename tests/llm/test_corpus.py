@@ -54,6 +54,22 @@ def measured(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
+def test_rules_that_reject_most_at_least_cost_come_first(spark):
+    texts = spark.range(3000).selectExpr("repeat('word ', 40) AS text")
+    rules = tuple(
+        quality.Rule(name, rejects)
+        for name, rejects in {
+            "none": lambda text: F.char_length(text) < 0,
+            "slow": lambda text: F.size(F.filter(F.sequence(F.lit(1), F.lit(20_000)), lambda i: F.hash(text, i) != 7)) > 0,
+            "quick": lambda text: F.char_length(text) > 0,
+        }.items()
+    )
+    some = quality._some(texts, 500)
+    assert 300 < some.count() < 700
+    assert [rule.name for rule in quality.rule_order(some, rules)] == ["quick", "slow", "none"]
+    assert quality.rule_order(texts.limit(0), rules) == list(rules)
+
+
 def test_quality_measures(spark, odd):
     rng = random.Random(1)
     texts = [" ".join(rng.choice(["a", "b%", "c\n", "é"]) for _ in range(rng.randint(0, 60))) for _ in range(60)]
