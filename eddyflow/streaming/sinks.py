@@ -58,14 +58,6 @@ def fan_out(*sinks: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, in
     return run
 
 
-def read_batches(spark, path: str, schema=None) -> DataFrame:
-    """All rows written by the per-batch writers under ``path``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path).drop("batch_id")
-
-
 def latest_per_key(updates: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:
     """Collapse an update log to the latest row per key (largest ``version``)."""
     value_cols = [c for c in updates.columns if c not in (*keys, version)]
