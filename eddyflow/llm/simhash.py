@@ -84,7 +84,8 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     differing = F.col("bits").bitwiseXOR(F.col("other"))
     three = F.bit_count(differing.bitwiseAND(F.lit((segment << 32) | (segment << 16) | segment))) <= 2
     all_bits = F.bit_count(differing) <= MOST_BITS
-    found = asked.join(there, ["turn", "key"]).filter((F.col("node") > F.col("b")) & three & all_bits)
+    # Spark takes both sides for as small as ``prints`` and would gather one of them in the driver.
+    found = asked.join(there.hint("merge"), ["turn", "key"]).filter((F.col("node") > F.col("b")) & three & all_bits)
     return found.select(F.col("node").alias("a"), "b").distinct()
 
 

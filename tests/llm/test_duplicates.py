@@ -204,3 +204,11 @@ def test_empty_tables(spark, odd):
     assert line_dedup.drop_shared_lines(none).count() == 0
     assert simhash.near_duplicates(none).count() == 0
     assert repeats.repeated_passages(none).count() == 0
+
+
+def test_the_search_for_close_pairs_is_not_gathered_in_one_place(spark, scratch):
+    # A small file whose rows multiply during the search.
+    spark.range(100).selectExpr("id AS node", "xxhash64(id) AS fingerprint").write.parquet(f"{scratch}/prints")
+    pairs = simhash.close_pairs(spark.read.parquet(f"{scratch}/prints"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
