@@ -21,6 +21,8 @@ from eddyflow.sources.tables import stream_folder
 #: of one key at a time.
 ROWS_PER_DELIVERY = 4_000_000
 FEWEST_DELIVERIES = 3
+#: Rows of a file.  A delivery comes as many files, which many tasks read at once.
+ROWS_PER_FILE = 200_000
 
 
 def replayed(
@@ -45,7 +47,7 @@ def replayed(
     base = run_folder(spark, name)
     deliveries = max(FEWEST_DELIVERIES, -(-rows.count() // rows_per_delivery))
     cut = rows.repartitionByRange(deliveries, *order).withColumn("delivery", F.spark_partition_id())
-    cut.write.partitionBy("delivery").parquet(f"{base}/ordered")
+    cut.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("delivery").parquet(f"{base}/ordered")
     ordered = spark.read.schema(cut.schema).parquet(f"{base}/ordered")
 
     def deliver(part: DataFrame) -> None:

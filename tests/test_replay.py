@@ -1,5 +1,6 @@
 """Replayed streams equal their batch rule, however the feed is delivered."""
 
+import glob
 import os
 
 import pytest
@@ -8,6 +9,8 @@ from helpers import same_rows, spark_rows
 
 from eddyflow.plans import closing_streams, people_regions, rolling_streams, sensors, streams, strict_load
 from eddyflow.sources.tables import stream_folder
+from eddyflow.streaming import replay
+from eddyflow.streaming.jobs import run
 from eddyflow.streaming.joining import run_closing_join
 from eddyflow.streaming.replay import replayed
 from eddyflow.streaming.sessions import INTERVALS, merged_intervals
@@ -54,6 +57,18 @@ def test_many_deliveries_change_no_total(spark):
     ]
 
 
+def test_a_delivery_comes_as_many_files(spark, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 10)
+
+    def start(stream, folder):
+        return run(stream, f"{folder}/checkpoint", f"{folder}/out", available_now=True)
+
+    folder = replayed(spark.range(90), ["id"], "files", start)
+    deliveries = glob.glob(f"{folder.removeprefix('file:')}/ordered/delivery=*")
+    assert len(deliveries) == 3 and all(len(glob.glob(f"{d}/*.parquet")) > 1 for d in deliveries)
+    assert sorted(r.id for r in spark.read.parquet(f"{folder}/out").collect()) == list(range(90))
+
+
 def test_a_window_closes_with_the_slower_feed(spark, scratch):
     def step(rows):
         made = spark.createDataFrame(rows, "side string, k int, s double, value string")
