@@ -9,6 +9,7 @@ from helpers import same_rows
 from eddyflow.operators.custom import Accumulator
 from eddyflow.plans import closing_streams, hourly
 from eddyflow.sources.tables import stream_folder
+from eddyflow.streaming import accumulating
 from eddyflow.streaming import keyed_table as tables
 
 
@@ -78,3 +79,21 @@ def test_accumulators_reach_over_batches(spark, scratch):
     first = {("a", 10, 3, "longer"), (None, 10, 1, "z")}
     assert step([(12.0, "b", "yy")]) == first
     assert step([(4.0, "a", "late"), (50.0, "c", "w")]) == {*first, ("b", 20, 2, "yy")}
+
+
+def test_state_of_many_groups_is_kept_in_few_shares(spark, scratch, monkeypatch):
+    monkeypatch.setattr(accumulating, "SHARES", 3)
+    count = Accumulator("n long", "n long", lambda: (0,), lambda acc, rows: (acc[0] + len(rows),), lambda a, b: (a[0] + b[0],), lambda acc: acc)
+    timers = []
+    for first, last in ((0, 200), (100, 300), (300, 301)):
+        rows = spark.range(first, last).selectExpr("nullif(id, 7) AS id", "IF(id < 300, id % 2 * 10000, 90000) AS ms")
+        rows.selectExpr("*", "timestamp_millis(ms) AS timestamp").write.mode("append").parquet(f"{scratch}/in")
+        events = stream_folder(spark, f"{scratch}/in", spark.read.parquet(f"{scratch}/in").schema).withWatermark("timestamp", "20 seconds")
+        with closing_streams.timers_enabled(spark):
+            found = accumulating.accumulated_windows(events, ["id"], "ms", "10 seconds", count)
+            query = closing_streams.run(found, f"{scratch}/checkpoint", f"{scratch}/out", available_now=True)
+        query.awaitTermination()
+        timers += [s["customMetrics"]["numRegisteredTimers"] for p in query.recentProgress for s in p["stateOperators"]]
+    found = {r.id: r.n for r in spark.read.schema(found.schema).parquet(f"{scratch}/out").collect()}
+    assert found == {None if i == 7 else i: 1 + (100 <= i < 200) for i in range(300)}
+    assert 0 < max(timers) <= 6  # one for each share, and its replacement
