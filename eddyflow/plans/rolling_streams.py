@@ -21,7 +21,7 @@ from eddyflow.plans import sql as q
 from eddyflow.plans import text as text_plans
 from eddyflow.sources.tables import read_table
 from eddyflow.streaming.jobs import run
-from eddyflow.streaming.replay import replayed
+from eddyflow.streaming.replay import ROWS_PER_HELD_DELIVERY, replayed
 from eddyflow.streaming.rolling import folding, rolling_stream, updated_stream
 from eddyflow.streaming.sinks import fan_out, write_batch_lines, write_batch_parquet
 
@@ -36,7 +36,11 @@ def run_rolling(rows: DataFrame, folder: str, text: Column | None = None) -> Str
 
 
 def _replay(feed: DataFrame, job: Callable[[DataFrame], DataFrame], name: str, text: Column | None = None) -> DataFrame:
-    folder = replayed(feed, ["line_id"], name, lambda stream, folder: run_rolling(job(stream), folder, text))
+
+    def start(stream: DataFrame, folder: str) -> StreamingQuery:
+        return run_rolling(job(stream), folder, text)
+
+    folder = replayed(feed, ["line_id"], name, start, rows_per_delivery=ROWS_PER_HELD_DELIVERY)
     schema = job(feed).schema
     return feed.sparkSession.read.schema(schema).parquet(f"{folder}/table").select(*schema.names)
 

@@ -28,7 +28,7 @@ from eddyflow.sources.kafka import topic_frame
 from eddyflow.sources.tables import read_table, stream_table
 from eddyflow.streaming import jobs
 from eddyflow.streaming.joining import run_closing_join
-from eddyflow.streaming.replay import replayed
+from eddyflow.streaming.replay import ROWS_PER_DELIVERY, ROWS_PER_HELD_DELIVERY, replayed
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -49,7 +49,12 @@ def _drain_to_table(df: DataFrame, spark: SparkSession, name: str, mode: str = "
 
 
 def _replay_readings(
-    spark: SparkSession, folder: str, job: Callable[[DataFrame], DataFrame], name: str, clock: str | None = None
+    spark: SparkSession,
+    folder: str,
+    job: Callable[[DataFrame], DataFrame],
+    name: str,
+    clock: str | None = None,
+    rows_per_delivery: int = ROWS_PER_DELIVERY,
 ) -> DataFrame:
     """The table that ``job`` writes when the sensor feed arrives in order and
     the job is restarted between deliveries."""
@@ -58,7 +63,7 @@ def _replay_readings(
     def start(stream: DataFrame, base: str) -> StreamingQuery:
         return jobs.run(job(stream), f"{base}/checkpoint", f"{base}/out", available_now=True)
 
-    base = replayed(lines, jobs.ARRIVAL_ORDER, name, start, clock)
+    base = replayed(lines, jobs.ARRIVAL_ORDER, name, start, clock, rows_per_delivery)
     return spark.read.parquet(f"{base}/out")
 
 
@@ -70,12 +75,16 @@ def event_window_stream_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_running_avg_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor rolling average from the stateful stream, one row per reading."""
-    return _replay_readings(spark, folder, jobs.running_avg_stream, "sensor_running_avg_stream")
+    return _replay_readings(
+        spark, folder, jobs.running_avg_stream, "sensor_running_avg_stream", rows_per_delivery=ROWS_PER_HELD_DELIVERY
+    )
 
 
 def user_keyed_state_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor groups of ten readings from the keyed-state stream."""
-    return _replay_readings(spark, folder, jobs.sensor_batches_stream, "user_keyed_state")
+    return _replay_readings(
+        spark, folder, jobs.sensor_batches_stream, "user_keyed_state", rows_per_delivery=ROWS_PER_HELD_DELIVERY
+    )
 
 
 def resumable_batch_stats_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,11 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from eddyflow.session import run_folder
 from eddyflow.sources.tables import stream_folder
 
-#: Rows of a delivery, on average: what a stateful function may have to hold
-#: of one key at a time.
-ROWS_PER_DELIVERY = 4_000_000
+#: Rows of a delivery, on average.  Each costs a start of the job and the opening and saving of
+#: its whole state, however few its rows.
+ROWS_PER_DELIVERY = 40_000_000
+#: The same for jobs that hold all of a key's rows of a delivery in a Python function.
+ROWS_PER_HELD_DELIVERY = 10_000_000
 FEWEST_DELIVERIES = 3
-#: Rows of a file.  A delivery comes as many files, which many tasks read at once.
+#: Rows of a file.  A delivery comes as many files, which many tasks write and read at once.
 ROWS_PER_FILE = 200_000
 
 
@@ -45,8 +47,11 @@ def replayed(
     """
     spark = rows.sparkSession
     base = run_folder(spark, name)
-    deliveries = max(FEWEST_DELIVERIES, -(-rows.count() // rows_per_delivery))
-    cut = rows.repartitionByRange(deliveries, *order).withColumn("delivery", F.spark_partition_id())
+    number = rows.count()
+    deliveries = max(FEWEST_DELIVERIES, -(-number // rows_per_delivery))
+    files = max(1, -(-number // (deliveries * ROWS_PER_FILE)))
+    cut = rows.repartitionByRange(deliveries * files, *order)
+    cut = cut.withColumn("delivery", F.floor(F.spark_partition_id() / files).cast("int"))
     cut.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("delivery").parquet(f"{base}/ordered")
     ordered = spark.read.schema(cut.schema).parquet(f"{base}/ordered")
 

@@ -69,6 +69,19 @@ def test_a_delivery_comes_as_many_files(spark, monkeypatch):
     assert sorted(r.id for r in spark.read.parquet(f"{folder}/out").collect()) == list(range(90))
 
 
+def test_many_tasks_write_a_delivery_and_deliveries_keep_the_order(spark, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 10)
+
+    def start(stream, folder):
+        return run(stream, f"{folder}/checkpoint", f"{folder}/out", available_now=True)
+
+    folder = replayed(spark.range(90), ["id"], "tasks", start)
+    cut = spark.read.parquet(f"{folder}/ordered").selectExpr("id", "delivery", "split(input_file_name(), 'part-')[1] AS file")
+    found = {i: [r for r in cut.collect() if r.delivery == i] for i in range(3)}
+    assert all(len({r.file[:5] for r in rows}) > 1 for rows in found.values())
+    assert all(max(r.id for r in found[i]) < min(r.id for r in found[i + 1]) for i in range(2))
+
+
 def test_a_window_closes_with_the_slower_feed(spark, scratch):
     def step(rows):
         made = spark.createDataFrame(rows, "side string, k int, s double, value string")
