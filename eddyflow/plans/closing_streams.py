@@ -62,7 +62,8 @@ def run_first_arrivals(lines: DataFrame, output: str, checkpoint: str, **kw) ->
         new = updated.where("met = met_again").select("first.*")
         write_batch_parquet(new.select("seq", "arrival_ts", *columns[2:]), output, batch_id)
 
-    return run(messages, checkpoint, mode="update", foreach_batch=sink, **kw)
+    with timers_enabled(lines.sparkSession):  # on disk, as memory may not hold every message
+        return run(messages, checkpoint, mode="update", foreach_batch=sink, **kw)
 
 
 def resend_free_readings_query(spark: SparkSession, folder: str) -> DataFrame:

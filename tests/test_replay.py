@@ -82,6 +82,17 @@ def test_many_tasks_write_a_delivery_and_deliveries_keep_the_order(spark, monkey
     assert all(max(r.id for r in found[i]) < min(r.id for r in found[i + 1]) for i in range(2))
 
 
+def test_messages_are_kept_on_disk(spark, scratch):
+    # Made-up lines.
+    rows = spark.createDataFrame([(1, "4 100 1.5"), (2, "4 100 1.5"), (3, "5 100 2.5")], "seq long, line string")
+    rows.selectExpr("seq", "timestamp_seconds(seq) AS arrival_ts", "line").write.parquet(f"{scratch}/in")
+    stream = stream_folder(spark, f"{scratch}/in", spark.read.parquet(f"{scratch}/in").schema)
+    query = closing_streams.run_first_arrivals(stream, f"{scratch}/out", f"{scratch}/checkpoint", available_now=True)
+    query.awaitTermination()
+    assert any("rocksdb" in x.lower() for x in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 3]
+
+
 def test_a_window_closes_with_the_slower_feed(spark, scratch):
     def step(rows):
         made = spark.createDataFrame(rows, "side string, k int, s double, value string")
