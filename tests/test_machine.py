@@ -4,9 +4,13 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from eddyflow.operators.machine import StateMachine, machine_states
 from eddyflow.operators.panes import sliding_top
+from eddyflow.sources.tables import stream_folder
+from eddyflow.streaming import silence
+from eddyflow.streaming.jobs import run
 from eddyflow.streaming.silence import merged_runs
 
 
@@ -72,3 +76,27 @@ def test_runs_merge_in_any_order():
         parts = merged_runs(pd.concat([parts, part]), 10)
     assert parts.values.tolist() == whole.values.tolist()
     assert (whole["since"].to_numpy()[1:] - whole["at"].to_numpy()[:-1] > 10).all()
+
+
+def test_silences_of_many_keys_share_timers(spark, scratch, monkeypatch):
+    monkeypatch.setattr(silence, "SHARES", 2)
+    rng = random.Random(4)
+    times = sorted((rng.randint(0, 100_000), rng.choice([None, *range(40)])) for _ in range(600))
+    rows = [(nth, key, ms, float(nth)) for nth, (ms, key) in enumerate([*times, (200_000, 40)])]
+    timers = []
+    for part in (rows[:250], rows[250:]):
+        made = spark.createDataFrame(part, "nth long, k int, ms long, v double").withColumn("t", F.timestamp_millis("ms"))
+        made.write.mode("append").parquet(f"{scratch}/in")
+        stream = stream_folder(spark, f"{scratch}/in", made.schema).withWatermark("t", "0 seconds")
+        with silence.timers_enabled(spark):
+            found = silence.silences(stream, "k", "t", "nth", "v", "5 seconds")
+            query = run(found, f"{scratch}/checkpoint", f"{scratch}/out", available_now=True)
+        query.awaitTermination()
+        timers += [x["customMetrics"]["numRegisteredTimers"] for p in query.recentProgress for x in p["stateOperators"]]
+    expected = set()
+    for key in {row[1] for row in rows}:
+        own = [row for row in rows if row[1] == key]
+        expected |= {(key, ms, v) for (_, _, ms, v), after in zip(own, own[1:] + [(0, 0, 200_000)]) if after[2] - ms > 5_000}
+    got = spark.read.parquet(f"{scratch}/out").selectExpr("k", "unix_millis(last_seen)", "last_v").collect()
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+    assert 0 < max(timers) <= 2  # not one for each of 42 keys
