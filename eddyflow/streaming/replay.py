@@ -8,9 +8,10 @@ the job anew on its checkpoint for each.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +26,26 @@ ROWS_PER_HELD_DELIVERY = 10_000_000
 FEWEST_DELIVERIES = 3
 #: Rows of a file.  A delivery comes as many files, which many tasks write and read at once.
 ROWS_PER_FILE = 200_000
+#: Rows of the whole feed for each partition of a job's state and shuffles.
+ROWS_PER_PARTITION = 100_000
+
+
+@contextmanager
+def partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Streams started inside cut their state and shuffles into parts that suit ``rows`` in all.
+
+    Spark joins no small partitions on a stream, and opens and saves the state of each in every
+    micro-batch, however few its rows.  There are two for each core at least, so that all are
+    busy, and never more than the session asks for.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    wanted = max(2 * spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION))
+    spark.conf.set(name, str(min(int(before), wanted)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def replayed(
@@ -57,7 +78,8 @@ def replayed(
 
     def deliver(part: DataFrame) -> None:
         part.write.mode("append").parquet(f"{base}/feed")
-        start(stream_folder(spark, f"{base}/feed", rows.schema), base).awaitTermination()
+        with partitions_for(spark, number):
+            start(stream_folder(spark, f"{base}/feed", rows.schema), base).awaitTermination()
 
     for i in range(deliveries):
         deliver(ordered.where(F.col("delivery") == i).select(*rows.columns))

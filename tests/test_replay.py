@@ -137,3 +137,20 @@ def test_event_times_that_no_timestamp_can_hold_are_skipped(spark):
         [(1, "4 100 1.5 9223372036854775807"), (2, "4 100 2.5 1000"), (3, "4 100 1.0 -9223372036854775808")], "seq long, line string"
     ).selectExpr("seq", "timestamp_seconds(seq) AS arrival_ts", "line")
     assert [(r.sensor_id, r.temperature_sum, r.event_ms) for r in sensors.tumbling_event_sum(lines).collect()] == [(4, 2.5, 1000)]
+
+
+def test_small_feed_has_few_state_partitions(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "50")
+
+    def start(stream, base):
+        return run(stream.groupBy("id").count(), f"{base}/checkpoint", mode="update", fmt="noop", available_now=True)
+
+    try:
+        folder = replayed(spark.range(90), ["id"], "partitions", start)
+        assert spark.conf.get(name) == "50"
+    finally:
+        spark.conf.set(name, before)
+    parts = glob.glob(f"{folder.removeprefix('file:')}/checkpoint/state/0/[0-9]*")
+    assert len(parts) == 2 * spark.sparkContext.defaultParallelism
